@@ -22,6 +22,7 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.datetimeRebaseModeInWrite": "CORRECTED",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
 }
 
 
