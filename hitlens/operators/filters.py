@@ -114,18 +114,15 @@ def parse_saved_filters(parameters: str | dict) -> dict:
 
 
 def merge_segment(filters: Iterable[Filter], match: str, segment: dict) -> tuple[tuple[Filter, ...], str]:
-    """Ad hoc filters with same-named ones replaced by the segment's, plus its others."""
+    """Ad hoc filters with same-named ones replaced by the segment's, plus the segment's others.
+
+    A segment may hold several filters of one name; all of them take the
+    place of the ad hoc filter of that name.
+    """
     seg = list(segment.get("filters", ()))
-    seg_by_name = {f.name: f for f in seg}
-    out, used = [], set()
-    for f in filters:
-        if f.name in seg_by_name:
-            out.append(seg_by_name[f.name])
-            used.add(f.name)
-        else:
-            out.append(f)
-    out.extend(f for f in seg if f.name not in used)
-    return tuple(out), segment.get("match") or match
+    names = {f.name for f in seg}
+    merged = tuple(f for f in filters if f.name not in names) + tuple(seg)
+    return merged, segment.get("match") or match
 
 
 def apply_segment(events: DataFrame, website_id: str, segment_website_id: str, segment: dict,
