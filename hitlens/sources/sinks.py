@@ -12,6 +12,7 @@ import os
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from hitlens.functions.text import formula_guard
@@ -31,12 +32,22 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored dataset, or None when the folder is missing or holds no data files yet."""
+    if not _exists(spark, path):
+        return None
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 def append_new(df: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = (MONTH,)) -> None:
     """Append rows whose ``keys`` are not yet stored, partitioned by ``partition_by``."""
     spark = df.sparkSession
     new = df.dropDuplicates(list(keys))
-    if _exists(spark, path):
-        stored = spark.read.parquet(path)
+    stored = read_stored(spark, path)
+    if stored is not None:
         touched = new.select(*partition_by).distinct()
         stored_keys = stored.join(touched, list(partition_by), "left_semi").select(*keys, *partition_by)
         new = new.join(stored_keys, [*keys, *partition_by], "left_anti")

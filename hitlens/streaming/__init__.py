@@ -1,0 +1,2 @@
+"""Structured Streaming jobs: continuous ingestion, live visitors, visits,
+the hourly rollup and current visitor properties."""
