@@ -2,9 +2,9 @@
 
 Inactivity sessions are computed in two levels so that one very active
 visitor is never sorted in a single window partition: rows are windowed per
-(visitor, UTC day); a per-day summary (first and last time, starts inside
-the day) is then scanned per visitor, which is small (one row per active
-day), and joined back.
+(visitor, UTC hour); a per-hour summary (first and last time, starts inside
+the hour) is then scanned per visitor, which is small (one row per active
+hour), and joined back.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from hitlens.functions.ids import sha512_hex, uuid5
 from hitlens.operators.ingest import rfc1123
 
 TOKEN_SECONDS = 1800
-CHUNK_SECONDS = 86400
+CHUNK_SECONDS = 3600
 
 
 def hour_visits(events: DataFrame) -> DataFrame:

@@ -381,3 +381,42 @@ p AS (SELECT website_id, count(*) n FROM event_data, prm WHERE created_at BETWEE
 SELECT coalesce(e.website_id, p.website_id) AS website_id, coalesce(e.n, 0)::BIGINT AS events,
        coalesce(p.n, 0)::BIGINT AS properties FROM e FULL JOIN p USING (website_id)
 """
+
+
+# Overview measures of the current range and of the previous equal span
+# (shifted back by the range's whole minutes), as ``cmp``.
+_PERIODS_SQL = """
+WITH prm AS (
+  SELECT b.website_id AS wid, b.lo AS t0, b.hi AS t1, w.reset_at AS rs,
+         floor((epoch(b.hi) - epoch(b.lo)) / 60)::BIGINT AS m
+  FROM (SELECT website_id, min(created_at) AS lo, max(created_at) AS hi
+        FROM website_event GROUP BY website_id ORDER BY count(*) DESC, website_id LIMIT 1) b
+  LEFT JOIN website w ON w.website_id = b.website_id
+),
+rng AS (SELECT 'current' AS period, greatest(t0, coalesce(rs, t0)) AS a, t1 AS b FROM prm
+        UNION ALL SELECT 'previous', greatest(t0 - to_minutes(m), coalesce(rs, t0 - to_minutes(m))), t1 - to_minutes(m) FROM prm),
+pe AS (SELECT DISTINCT ON (rng.period, e.event_id) rng.period, e.* FROM website_event e, prm, rng
+       WHERE e.website_id = prm.wid AND e.created_at BETWEEN rng.a AND rng.b AND e.event_type NOT IN (2, 5)),
+v AS (SELECT period, session_id, visit_id, count(*) AS c, epoch(max(created_at))::BIGINT - epoch(min(created_at))::BIGINT AS t
+      FROM pe GROUP BY 1, 2, 3),
+agg AS (SELECT period, sum(c)::BIGINT AS pageviews, count(DISTINCT session_id)::BIGINT AS visitors, count(*)::BIGINT AS visits,
+               count(*) FILTER (WHERE c = 1)::BIGINT AS bounces, sum(t)::BIGINT AS totaltime FROM v GROUP BY 1),
+cmp AS (SELECT r.period, coalesce(pageviews, 0)::BIGINT AS pageviews, coalesce(visitors, 0)::BIGINT AS visitors,
+               coalesce(visits, 0)::BIGINT AS visits, coalesce(bounces, 0)::BIGINT AS bounces,
+               coalesce(totaltime, 0)::BIGINT AS totaltime
+        FROM (SELECT 'current' AS period UNION ALL SELECT 'previous') r LEFT JOIN agg USING (period))
+"""
+
+COMPARE_PERIODS_SQL = _PERIODS_SQL + "SELECT * FROM cmp"
+
+ENGAGEMENT_RATES_SQL = _PERIODS_SQL + """
+, c AS (SELECT * FROM cmp WHERE period = 'current'), p AS (SELECT * FROM cmp WHERE period = 'previous'),
+m AS (SELECT 'visitors' AS metric, c.visitors::DOUBLE AS value, p.visitors::DOUBLE AS prev FROM c, p
+      UNION ALL SELECT 'visits', c.visits::DOUBLE, p.visits::DOUBLE FROM c, p
+      UNION ALL SELECT 'pageviews', c.pageviews::DOUBLE, p.pageviews::DOUBLE FROM c, p
+      UNION ALL SELECT 'bounce_rate', CASE WHEN c.visits = 0 THEN NULL ELSE 100.0 * least(c.visits, c.bounces) / c.visits END,
+                       CASE WHEN p.visits = 0 THEN NULL ELSE 100.0 * least(p.visits, p.bounces) / p.visits END FROM c, p
+      UNION ALL SELECT 'visit_duration', CASE WHEN c.visits = 0 THEN NULL ELSE c.totaltime / c.visits END,
+                       CASE WHEN p.visits = 0 THEN NULL ELSE p.totaltime / p.visits END FROM c, p)
+SELECT metric, value, prev, value - prev AS change FROM m
+"""

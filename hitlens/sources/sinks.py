@@ -42,14 +42,26 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def append_new(df: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = (MONTH,)) -> None:
-    """Append rows whose ``keys`` are not yet stored, partitioned by ``partition_by``."""
+def append_new(df: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = (MONTH,),
+               time_col: str | None = "created_at") -> None:
+    """Append rows whose ``keys`` are not yet stored, partitioned by ``partition_by``.
+
+    The stored keys are read only from the partitions the new rows touch and,
+    when ``time_col`` is part of the rows, only within their time range
+    (copies share their time), which Parquet statistics prune at the scan.
+    """
     spark = df.sparkSession
     new = df.dropDuplicates(list(keys))
     stored = read_stored(spark, path)
     if stored is not None:
         touched = new.select(*partition_by).distinct()
-        stored_keys = stored.join(touched, list(partition_by), "left_semi").select(*keys, *partition_by)
+        stored_keys = stored.join(touched, list(partition_by), "left_semi")
+        if time_col and time_col in new.columns and time_col in stored.columns:
+            lo, hi = new.agg(F.min(time_col), F.max(time_col)).first()
+            if lo is None:
+                return
+            stored_keys = stored_keys.where(F.col(time_col).between(lo, hi))
+        stored_keys = stored_keys.select(*keys, *partition_by)
         new = new.join(stored_keys, [*keys, *partition_by], "left_anti")
     new.write.mode("append").partitionBy(*partition_by).parquet(path)
 

@@ -30,12 +30,19 @@ def _split(spark, df, folder, parts):
 
 
 def _land(src_dirs, landing):
-    """Copy written part files into the watched folder (an arrival)."""
+    """Copy written part files into the watched folder (an arrival), in order.
+
+    File streams take new files by modification time, so each copy gets a
+    later time than the one before it.
+    """
     os.makedirs(landing, exist_ok=True)
     for d in src_dirs:
         for name in sorted(os.listdir(d)):
             if name.endswith(".parquet"):
-                shutil.copy(os.path.join(d, name), os.path.join(landing, f"{os.path.basename(d)}-{name}"))
+                dest = os.path.join(landing, f"{os.path.basename(d)}-{name}")
+                shutil.copy(os.path.join(d, name), dest)
+                stamp = 1_700_000_000 + int(os.path.basename(d).split("-")[-1]) * 60
+                os.utime(dest, (stamp, stamp))
 
 
 def test_stream_visits_restart_equals_batch(spark, sf_dir):

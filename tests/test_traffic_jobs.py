@@ -29,6 +29,8 @@ CASES = [
     ("breakdown", P.run_breakdown, P.BREAKDOWN_SQL),
     ("utm_report", P.run_utm_report, P.UTM_REPORT_SQL),
     ("usage", P.run_usage, P.USAGE_SQL),
+    ("compare_periods", P.run_compare_periods, P.COMPARE_PERIODS_SQL),
+    ("engagement_rates", P.run_engagement_rates, P.ENGAGEMENT_RATES_SQL),
 ]
 
 
