@@ -250,3 +250,21 @@ def attribution(events: DataFrame, websites: DataFrame, q: Query, step: Step, mo
         F.struct(F.lit("total").alias("dimension"), F.lit(m).alias("value"), F.col(m).cast("long").alias("y"))
         for m in ("visitors", "visits", "pageviews")])))
     return ranked.select("dimension", "value", F.col("y").cast("long").alias("y")).unionByName(total_rows)
+
+
+def journey_transitions(events: DataFrame, websites: DataFrame, q: Query, steps: int = 5) -> DataFrame:
+    """Flows between consecutive labels among the first ``steps`` rows of visits.
+
+    One row per (step, source, target): the number of visits whose label at
+    position ``step`` is ``source`` and at ``step + 1`` is ``target`` (labels
+    as in journeys: event name, else path).  The data behind a flow chart.
+    """
+    rows = report_rows(events, websites, q).dropDuplicates(["event_id"])
+    label = F.when(nonempty("event_name"), F.col("event_name")).otherwise(F.col("url_path"))
+    w = Window.partitionBy("session_id", "visit_id").orderBy("created_at", "event_id")
+    firsts = (rows.select("session_id", "visit_id", "created_at", "event_id", label.alias("source"))
+              .withColumn("step", F.row_number().over(w)).where(F.col("step") <= steps)
+              .withColumn("target", F.lead("source").over(w)))
+    return (firsts.where(F.col("target").isNotNull() & (F.col("step") < steps))
+            .groupBy(F.col("step").cast("int").alias("step"), "source", "target")
+            .agg(F.count(F.lit(1)).alias("visits")))

@@ -348,3 +348,14 @@ def usage(events: DataFrame, props: DataFrame, sites: DataFrame, start: datetime
     out = counted(events, "events").join(counted(props, "properties"), "website_id", "full")
     return out.select("website_id", F.coalesce("events", F.lit(0)).alias("events"),
                       F.coalesce("properties", F.lit(0)).alias("properties"))
+
+
+def channel_series(events: DataFrame, websites: DataFrame, q: Query) -> DataFrame:
+    """Distinct visitors per marketing channel and local bucket of the visit's first view."""
+    u = effective_unit(q.start, q.end, q.unit)
+    rows = report_rows(events, websites, q).where(is_view())
+    x = channel_of_row("")
+    key = F.struct(F.when(x != "", 0).otherwise(1).alias("_u"), F.col("created_at"), F.col("event_id"), x.alias("x"))
+    visits = rows.groupBy("session_id", "visit_id").agg(F.min(key).alias("_k"), F.min("created_at").alias("_first"))
+    visits = visits.withColumn("x", F.when(F.col("_k._u") == 0, F.col("_k.x")).otherwise(F.lit("direct")))
+    return visits.groupBy("x", bucket("_first", u, q.timezone).alias("t")).agg(F.count_distinct("session_id").alias("y"))

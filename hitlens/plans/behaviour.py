@@ -159,3 +159,18 @@ lc AS (SELECT session_id, max(created_at) AS c FROM conv GROUP BY 1),
 m AS (SELECT s.session_id, max(s.created_at) AS ts FROM scoped s JOIN lc USING (session_id)
       WHERE s.created_at < lc.c GROUP BY 1)
 """ + _ATTRIBUTION_TAIL_SQL
+
+
+def run_journey_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return B.journey_transitions(t.website_event, t.website, default_query(spark, data_dir), steps=5)
+
+
+JOURNEY_TRANSITIONS_SQL = SCOPE_SQL + """
+, lab AS (SELECT session_id, visit_id,
+                 CASE WHEN coalesce(event_name, '') <> '' THEN event_name ELSE url_path END AS label,
+                 row_number() OVER (PARTITION BY session_id, visit_id ORDER BY created_at, event_id) AS r FROM ev),
+f AS (SELECT a.r AS step, a.label AS source, b.label AS target FROM lab a JOIN lab b
+      ON a.session_id = b.session_id AND a.visit_id = b.visit_id AND b.r = a.r + 1 WHERE b.r <= 5)
+SELECT step::INT AS step, source, target, count(*)::BIGINT AS visits FROM f GROUP BY 1, 2, 3
+"""

@@ -420,3 +420,16 @@ m AS (SELECT 'visitors' AS metric, c.visitors::DOUBLE AS value, p.visitors::DOUB
                        CASE WHEN p.visits = 0 THEN NULL ELSE p.totaltime / p.visits END FROM c, p)
 SELECT metric, value, prev, value - prev AS change FROM m
 """
+
+
+def run_channel_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return T.channel_series(t.website_event, t.website, default_query(spark, data_dir))
+
+
+CHANNEL_SERIES_SQL = SCOPE_SQL + CHANNEL_ROWS_SQL.replace(
+    "count(*) c, epoch(max(created_at))::BIGINT - epoch(min(created_at))::BIGINT t",
+    "min(created_at) AS first_at") + """
+SELECT channel AS x, date_trunc('day', timezone('America/New_York', first_at)) AS t, count(DISTINCT session_id)::BIGINT AS y
+FROM vc GROUP BY 1, 2
+"""

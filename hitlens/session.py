@@ -40,16 +40,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the cluster's checkpoint folder, creating a scratch one only when unset.
 
-    On a cluster ``spark.checkpoint.dir`` names shared storage and is used as is.
-    A scratch folder is made only for local runs where nothing is configured.
+    On a cluster ``spark.checkpoint.dir`` names shared storage and is used as
+    is (and handed to the SparkContext for ``DataFrame.checkpoint``).  A local
+    scratch folder is made only when nothing is configured, as in tests.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.removeprefix("file:")
-    path = tempfile.mkdtemp(prefix="hitlens-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    sc = spark.sparkContext
+    current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not current:
+        current = tempfile.mkdtemp(prefix="hitlens-ckpt-")
+        spark.conf.set("spark.checkpoint.dir", current)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(current)
+    return current.removeprefix("file:")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

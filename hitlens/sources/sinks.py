@@ -79,16 +79,16 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
      .partitionBy(*partition_by).parquet(path))
 
 
-def to_messages(df: DataFrame, topic: str, key_col: str) -> DataFrame:
+def to_messages(df: DataFrame, topic: str, key_col: str, distinct: bool = True) -> DataFrame:
     """One JSON message per distinct row: ``topic``, ``msg_key`` and ``value`` (times as UTC text)."""
-    rows = df.distinct()
+    rows = df.distinct() if distinct else df
     value = F.to_json(F.struct(*[F.col(c) for c in rows.columns]), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"})
     return rows.select(F.lit(topic).alias("topic"), F.col(key_col).cast("string").alias("msg_key"), value.alias("value"))
 
 
 def publish_events(events: DataFrame, props: DataFrame) -> DataFrame:
     """Messages for distinct events (topic ``events``) and distinct property rows (``event_data``)."""
-    return to_messages(events.dropDuplicates(["event_id"]), "events", "event_id").unionByName(
+    return to_messages(events.dropDuplicates(["event_id"]), "events", "event_id", distinct=False).unionByName(
         to_messages(props, "event_data", "event_id"))
 
 

@@ -31,6 +31,7 @@ CASES = [
     ("usage", P.run_usage, P.USAGE_SQL),
     ("compare_periods", P.run_compare_periods, P.COMPARE_PERIODS_SQL),
     ("engagement_rates", P.run_engagement_rates, P.ENGAGEMENT_RATES_SQL),
+    ("channel_series", P.run_channel_series, P.CHANNEL_SERIES_SQL),
 ]
 
 
