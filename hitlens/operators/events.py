@@ -96,7 +96,7 @@ def event_properties_in_scope(events: DataFrame, websites: DataFrame, props: Dat
     if event_types is not None:
         rows = rows.where(F.col("event_type").isin(*event_types))
     ids = rows.select("event_id").distinct()
-    return props.where(F.col("website_id") == q.website_id).distinct().join(ids, "event_id", "left_semi")
+    return props.where(F.col("website_id") == q.website_id).join(ids, "event_id", "left_semi").distinct()
 
 
 PROPERTY_COLUMNS = ("data_key", "data_type", "string_value", "number_value", "date_value")
@@ -223,6 +223,7 @@ def event_property_pivot(events: DataFrame, websites: DataFrame, props: DataFram
     evs = (custom_rows(events, websites, q).where(F.col("event_name") == event_name)
            .select("event_id", "session_id", "created_at").distinct())
     per_key = (props.where((F.col("website_id") == q.website_id) & (F.col("event_name") == event_name))
+               .join(evs.select("event_id"), "event_id", "left_semi")
                .groupBy("event_id", "data_key").agg(F.max(pivot_value()).alias("_v")))
     maps = per_key.groupBy("event_id").agg(F.map_from_entries(F.collect_list(F.struct("data_key", "_v"))).alias("properties"))
     rows = evs.join(maps, "event_id")

@@ -14,7 +14,8 @@ from hitlens.operators import traffic as TR
 from hitlens.operators.events import event_metrics
 from hitlens.plans.defaults import SCOPE_SQL, default_query
 from hitlens.session import scratch_path
-from hitlens.sources.sinks import guard_csv_rows, overwrite_partitions, publish_events, with_month, write_csv_files
+from hitlens.sources.sinks import (guard_csv_rows, overwrite_partitions, publish_events, rewrite_partitions,
+                                   with_month, write_csv_files)
 from hitlens.sources.tables import Tables
 
 
@@ -140,15 +141,25 @@ SELECT file, CASE WHEN left(x, 1) IN ('=', '+', '-', '@', chr(9), chr(13)) THEN
 PURGED_TABLES = ("website_event", "event_data", "session_data", "heatmap_event", "session_replay")
 
 
+def working_copy(spark: SparkSession, data_dir: str, table: str, time_col: str = "created_at") -> str:
+    """A month-partitioned copy of a stored table in the scratch folder, to maintain in place."""
+    path = scratch_path(spark, table)
+    with_month(getattr(_t(spark, data_dir), table), time_col).write.partitionBy("created_month").parquet(path)
+    return path
+
+
 def run_purge_website(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts of a purge of the default website; the purged copies are written to a scratch folder."""
-    t = _t(spark, data_dir)
+    """Purge the default website from working copies of the five tables, rewriting only its partitions."""
     q = default_query(spark, data_dir)
-    tables = {n: getattr(t, n) for n in PURGED_TABLES}
-    base = scratch_path(spark, "purged")
-    for name, df in tables.items():
-        M.purge_website(df, q.website_id).write.mode("overwrite").parquet(f"{base}/{name}")
-    return M.purge_counts(tables, q.website_id)
+    counts = []
+    for name in PURGED_TABLES:
+        path = working_copy(spark, data_dir, name)
+        before = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n"),
+                                              F.count_if(F.col("website_id") == q.website_id).alias("r")).first()
+        rewrite_partitions(spark, path, scratch_path(spark, f"{name}-staging"),
+                           lambda df: M.purge_website(df, q.website_id), F.col("website_id") == q.website_id)
+        counts.append((name, before["n"], before["r"]))
+    return spark.createDataFrame(counts, "table_name string, rows_before bigint, rows_removed bigint")
 
 
 PURGE_WEBSITE_SQL = SCOPE_SQL + "".join(
@@ -158,8 +169,10 @@ PURGE_WEBSITE_SQL = SCOPE_SQL + "".join(
 
 
 def run_backfill_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = M.backfill_campaigns(_t(spark, data_dir).website_event)
-    return out.select("event_id", *M.CAMPAIGN_COLUMNS)
+    """Backfill campaign columns of a working copy of the events in place; return the rewritten rows."""
+    path = working_copy(spark, data_dir, "website_event")
+    rewrite_partitions(spark, path, scratch_path(spark, "website_event-staging"), M.backfill_campaigns)
+    return spark.read.parquet(path).select("event_id", *M.CAMPAIGN_COLUMNS)
 
 
 BACKFILL_CAMPAIGNS_SQL = "WITH q AS (SELECT *, " + ", ".join(

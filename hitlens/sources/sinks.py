@@ -79,6 +79,28 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
      .partitionBy(*partition_by).parquet(path))
 
 
+def rewrite_partitions(spark: SparkSession, path: str, staging: str, transform, affected=None,
+                       partition_by: Sequence[str] = (MONTH,)) -> None:
+    """Rewrite partitions of a stored table in place: ``transform`` applied to the ``affected`` rows.
+
+    ``affected`` is a condition selecting the rows whose partitions change
+    (all partitions when None).  The new content of those partitions is first
+    written to ``staging`` and then swapped in with a dynamic partition
+    overwrite, so the table is never read and overwritten by one job, and a
+    rerun after a failure recomputes the same content.
+    """
+    stored = spark.read.parquet(path)
+    rows = stored
+    if affected is not None:
+        touched = stored.where(affected).select(*partition_by).distinct()
+        rows = stored.join(touched, list(partition_by), "left_semi")
+    out = transform(rows)
+    out.select(*stored.columns).write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
+    staged = spark.read.parquet(staging)
+    (staged.select(*stored.columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(path))
+
+
 def to_messages(df: DataFrame, topic: str, key_col: str, distinct: bool = True) -> DataFrame:
     """One JSON message per distinct row: ``topic``, ``msg_key`` and ``value`` (times as UTC text)."""
     rows = df.distinct() if distinct else df

@@ -23,7 +23,7 @@ def _norm(v):
     if isinstance(v, bool):
         return v
     if isinstance(v, int):
-        return float(v) if False else v
+        return v
     if isinstance(v, (list, tuple)):
         return tuple(sorted((_norm(x) for x in v), key=repr))
     if isinstance(v, dict):
