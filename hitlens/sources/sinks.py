@@ -84,21 +84,31 @@ def rewrite_partitions(spark: SparkSession, path: str, staging: str, transform,
     """Rewrite partitions of a stored table in place: ``transform`` applied to the ``affected`` rows.
 
     ``affected`` is a condition selecting the rows whose partitions change
-    (all partitions when None).  The new content of those partitions is first
-    written to ``staging`` and then swapped in with a dynamic partition
-    overwrite, so the table is never read and overwritten by one job, and a
-    rerun after a failure recomputes the same content.
+    (all partitions when None).  The new content is first written to
+    ``staging`` and then swapped in, so the table is never read and
+    overwritten by one job, and a rerun after a failure recomputes the same
+    content.  Normally only the touched partitions are replaced (dynamic
+    partition overwrite); if a touched partition would become empty, which
+    a partition overwrite cannot express, the whole staged table replaces
+    the old one.
     """
     stored = spark.read.parquet(path)
-    rows = stored
-    if affected is not None:
-        touched = stored.where(affected).select(*partition_by).distinct()
-        rows = stored.join(touched, list(partition_by), "left_semi")
-    out = transform(rows)
-    out.select(*stored.columns).write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
-    staged = spark.read.parquet(staging)
-    (staged.select(*stored.columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+    keys = list(partition_by)
+    if affected is None:
+        touched = stored.select(*keys).distinct()
+    else:
+        touched = stored.where(affected).select(*keys).distinct()
+    out = transform(stored.join(touched, keys, "left_semi")).select(*stored.columns)
+    emptied = touched.join(out.select(*keys).distinct(), keys, "left_anti").limit(1).count() > 0
+    if emptied:
+        untouched = stored.join(touched, keys, "left_anti")
+        untouched.unionByName(out).write.mode("overwrite").partitionBy(*keys).parquet(staging)
+        (spark.read.parquet(staging).select(*stored.columns).write.mode("overwrite")
+         .option("partitionOverwriteMode", "static").partitionBy(*keys).parquet(path))
+        return
+    out.write.mode("overwrite").partitionBy(*keys).parquet(staging)
+    (spark.read.parquet(staging).select(*stored.columns).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path))
 
 
 def to_messages(df: DataFrame, topic: str, key_col: str, distinct: bool = True) -> DataFrame:
