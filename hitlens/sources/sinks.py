@@ -98,6 +98,8 @@ def rewrite_partitions(spark: SparkSession, path: str, staging: str, transform,
         touched = stored.select(*keys).distinct()
     else:
         touched = stored.where(affected).select(*keys).distinct()
+    if touched.limit(1).count() == 0:
+        return
     out = transform(stored.join(touched, keys, "left_semi")).select(*stored.columns)
     emptied = touched.join(out.select(*keys).distinct(), keys, "left_anti").limit(1).count() > 0
     if emptied:
