@@ -61,8 +61,13 @@ def append_new(df: DataFrame, path: str, keys: Sequence[str], partition_by: Sequ
             if lo is None:
                 return
             stored_keys = stored_keys.where(F.col(time_col).between(lo, hi))
-        stored_keys = stored_keys.select(*keys, *partition_by)
-        new = new.join(stored_keys, [*keys, *partition_by], "left_anti")
+        stored_keys = stored_keys.select(*[F.col(c).alias(f"_s_{c}") for c in (*keys, *partition_by)])
+        # Null-safe key equality: a key part that is NULL (e.g. a property's missing date) still matches.
+        cond = None
+        for c in (*keys, *partition_by):
+            e = F.col(c).eqNullSafe(F.col(f"_s_{c}"))
+            cond = e if cond is None else cond & e
+        new = new.join(stored_keys, cond, "left_anti")
     new.write.mode("append").partitionBy(*partition_by).parquet(path)
 
 

@@ -296,6 +296,7 @@ def stream_ingest_hits(spark: SparkSession, source: str, out_dir: str, checkpoin
                    ["website_id", "session_id", "data_key", "created_at", "data_type", "string_value", "number_value",
                     "date_value"])
         append_new(with_month(t["quarantine"], "received_at"), f"{out}/quarantine", ["_hit_key"])
+        t["release"]()
 
     hits = read_stream(spark, source, schemas.HITS, files_per_batch)
     return _run(hits.writeStream.foreachBatch(handle), checkpoint, available_now)
