@@ -301,3 +301,38 @@ def stream_ingest_hits(spark: SparkSession, source: str, out_dir: str, checkpoin
     hits = read_stream(spark, source, schemas.HITS, files_per_batch)
     return _run(hits.writeStream.foreachBatch(handle), checkpoint, available_now)
 
+
+
+# ------------------------------------------------------------ live minute counts
+
+def minute_counts(events: DataFrame) -> DataFrame:
+    """Batch twin of the live counts: page views and distinct visitors per website and UTC minute."""
+    rows = events.dropDuplicates(["event_id"]).where(~F.col("event_type").isin(2, 5))
+    return rows.groupBy("website_id", F.date_trunc("minute", "created_at").alias("minute")).agg(
+        F.count(F.lit(1)).alias("views"), F.count_distinct("session_id").alias("visitors"))
+
+
+def stream_minute_counts(spark: SparkSession, source: str, table: str, checkpoint: str, lateness: str = "10 minutes",
+                         available_now: bool = True, files_per_batch: int = 1):
+    """Page views and distinct visitors per website and minute, appended as each minute closes.
+
+    Copies are dropped within the watermark, then a one-minute tumbling
+    window counts views and collects the minute's visitors (state bounded by
+    one minute of one website); closed minutes are appended idempotently.
+    """
+    ev = read_stream(spark, source, schemas.EVENTS, files_per_batch)
+    rows = (ev.withWatermark("created_at", lateness).dropDuplicates(["event_id", "created_at"])
+            .where(~F.col("event_type").isin(2, 5)))
+    agg = rows.groupBy("website_id", F.window("created_at", "1 minute").alias("_w")).agg(
+        F.count(F.lit(1)).alias("views"), F.size(F.collect_set("session_id")).alias("visitors"))
+    out = agg.select("website_id", F.col("_w.start").alias("minute"), F.col("views").cast("long"),
+                     F.col("visitors").cast("long"))
+    writer = out.writeStream.outputMode("append").foreachBatch(
+        lambda df, bid: append_new(with_month(df, "minute"), table, ["website_id", "minute"]))
+    return _run(writer, checkpoint, available_now)
+
+
+def close_remaining_minutes(spark: SparkSession, source: str, table: str) -> None:
+    """End of input: count the minutes the stream has not closed yet, from the source files."""
+    src = spark.read.schema(schemas.EVENTS).parquet(source)
+    append_new(with_month(minute_counts(src), "minute"), table, ["website_id", "minute"])

@@ -97,3 +97,7 @@ def test_stream_ingest_equals_batch(spark, sf_dir):
     got = P.run_stream_ingest_hits(spark, sf_dir)
     want = run_ingest_hits(spark, sf_dir).select(*got.columns)
     assert normalise(spark_rows(got)) == normalise(spark_rows(want))
+
+
+def test_live_minute_counts_equal_batch(spark, sf_dir, duck):
+    assert_same(P.run_live_minute_counts(spark, sf_dir), duck, P.LIVE_MINUTE_COUNTS_SQL)
