@@ -3,7 +3,7 @@ one-job website dashboard."""
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hitlens.functions.text import blank, nonempty
 from hitlens.operators import traffic as TR
-from hitlens.operators.base import report_rows, top
+from hitlens.operators.base import top
 from hitlens.operators.query import Query
 from hitlens.operators.scope import scope_events
 

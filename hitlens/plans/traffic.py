@@ -8,7 +8,6 @@ after the tables; the test suite compares the jobs with them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hitlens.operators import traffic as T
 from hitlens.operators.query import Filter
