@@ -38,3 +38,12 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_sql(spark, sf_dir, duck, name, job, sql):
     assert_same(job(spark, sf_dir), duck, sql)
+
+
+def test_approximate_overview_is_close(spark, sf_dir):
+    exact = P.run_website_stats(spark, sf_dir).first()
+    approx = P.run_website_stats_approx(spark, sf_dir).first()
+    for m in ("pageviews", "bounces", "totaltime"):
+        assert approx[m] == exact[m]
+    for m in ("visitors", "visits"):
+        assert abs(approx[m] - exact[m]) <= 0.02 * exact[m]
