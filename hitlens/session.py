@@ -54,7 +54,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return current.removeprefix("file:")
 
 
+_CREATED: set[str] = set()
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the checkpoint directory for a job's own tables."""
+    """A fresh folder under the checkpoint directory for a job's own tables (remembered as made here)."""
     base = ensure_checkpoint_dir(spark)
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex}")
+    path = os.path.join(base, f"{name}-{uuid.uuid4().hex}")
+    _CREATED.add(os.path.normpath(path))
+    return path
+
+
+def created_here(path: str) -> bool:
+    """Whether this process made the folder (only such tables are ever rewritten in place)."""
+    return os.path.normpath(path.removeprefix("file:")) in _CREATED

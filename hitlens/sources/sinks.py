@@ -79,14 +79,24 @@ def write_events(events: DataFrame, path: str) -> DataFrame:
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace exactly the partitions present in ``df`` (dynamic partition overwrite)."""
+    """Replace exactly the partitions present in ``df`` (dynamic partition overwrite).
+
+    Only a new folder or one this process created is written this way; an
+    existing table made elsewhere is refused rather than changed in place.
+    """
+    from hitlens.session import _CREATED, created_here
+
+    spark = df.sparkSession
+    if _exists(spark, path) and not created_here(path):
+        raise ValueError(f"{path} was not created by this job; write a new version instead")
+    _CREATED.add(os.path.normpath(path.removeprefix("file:")))
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 
 def rewrite_partitions(spark: SparkSession, path: str, staging: str, transform, affected=None,
-                       partition_by: Sequence[str] = (MONTH,)) -> None:
-    """Rewrite partitions of a stored table in place: ``transform`` applied to the ``affected`` rows.
+                       partition_by: Sequence[str] = (MONTH,)) -> str:
+    """Rewrite partitions of a stored table: ``transform`` applied to the ``affected`` rows.
 
     ``affected`` is a condition selecting the rows whose partitions change
     (all partitions when None).  The new content is first written to
@@ -96,15 +106,31 @@ def rewrite_partitions(spark: SparkSession, path: str, staging: str, transform,
     partition overwrite); if a touched partition would become empty, which
     a partition overwrite cannot express, the whole staged table replaces
     the old one.
+
+    Tables are changed in place only when this process created them; for any
+    other table the full new version is written to ``staging`` instead and
+    the original is left untouched.  Returns the path of the current version.
     """
+    from hitlens.session import created_here
+
     stored = spark.read.parquet(path)
+    if not created_here(path):
+        keys = list(partition_by)
+        if affected is None:
+            new_version = transform(stored)
+        else:
+            touched = stored.where(affected).select(*keys).distinct()
+            new_version = stored.join(touched, keys, "left_anti").unionByName(
+                transform(stored.join(touched, keys, "left_semi")).select(*stored.columns))
+        new_version.select(*stored.columns).write.mode("errorifexists").partitionBy(*keys).parquet(staging)
+        return staging
     keys = list(partition_by)
     if affected is None:
         touched = stored.select(*keys).distinct()
     else:
         touched = stored.where(affected).select(*keys).distinct()
     if touched.limit(1).count() == 0:
-        return
+        return path
     out = transform(stored.join(touched, keys, "left_semi")).select(*stored.columns)
     emptied = touched.join(out.select(*keys).distinct(), keys, "left_anti").limit(1).count() > 0
     if emptied:
@@ -112,10 +138,11 @@ def rewrite_partitions(spark: SparkSession, path: str, staging: str, transform,
         untouched.unionByName(out).write.mode("overwrite").partitionBy(*keys).parquet(staging)
         (spark.read.parquet(staging).select(*stored.columns).write.mode("overwrite")
          .option("partitionOverwriteMode", "static").partitionBy(*keys).parquet(path))
-        return
+        return path
     out.write.mode("overwrite").partitionBy(*keys).parquet(staging)
     (spark.read.parquet(staging).select(*stored.columns).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path))
+    return path
 
 
 def to_messages(df: DataFrame, topic: str, key_col: str, distinct: bool = True) -> DataFrame:

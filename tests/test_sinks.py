@@ -23,11 +23,24 @@ def test_write_events_twice_keeps_one_copy(spark):
 def test_purge_rewrites_only_touched_partitions_and_is_idempotent(spark):
     rows = [event(eid="a", minute=0), event(eid="b", minute=60 * 24 * 40, website_id="other"),
             event(eid="c", minute=60 * 24 * 40), event(eid="d", minute=60 * 24 * 80, website_id="other")]
+    from hitlens.session import scratch_path
+
     base = tempfile.mkdtemp(prefix="run-")
-    path = f"{base}/events"
+    path = scratch_path(spark, "events")
     append_new(with_month(events_df(spark, rows)), path, ["event_id"])
     for i in range(2):
         rewrite_partitions(spark, path, f"{base}/staging{i}", lambda df: purge_website(df, "site-1"),
                            F.col("website_id") == "site-1")
         left = sorted(r["event_id"] for r in spark.read.parquet(path).collect())
         assert left == ["b", "d"]
+
+
+def test_rewrite_of_a_foreign_table_writes_a_new_version(spark):
+    rows = [event(eid="a", minute=0), event(eid="b", minute=0, website_id="other")]
+    base = tempfile.mkdtemp(prefix="run-")
+    append_new(with_month(events_df(spark, rows)), f"{base}/events", ["event_id"])
+    current = rewrite_partitions(spark, f"{base}/events", f"{base}/v2", lambda df: purge_website(df, "site-1"),
+                                 F.col("website_id") == "site-1")
+    assert current == f"{base}/v2"
+    assert sorted(r["event_id"] for r in spark.read.parquet(f"{base}/events").collect()) == ["a", "b"]
+    assert sorted(r["event_id"] for r in spark.read.parquet(current).collect()) == ["b"]
