@@ -172,7 +172,7 @@ def guard_csv_rows(rows: DataFrame, text_cols: Sequence[str] = ("x",)) -> DataFr
 
 def write_csv_files(lists: DataFrame, path: str) -> None:
     """One CSV file per list (``file`` column), with a header row."""
-    (lists.repartition("file").write.mode("overwrite").partitionBy("file").option("header", True).csv(path))
+    (lists.repartition("file").write.mode("errorifexists").partitionBy("file").option("header", True).csv(path))
 
 
 def folder(base: str, name: str) -> str:
