@@ -26,6 +26,21 @@ DEFAULT_CONF = {
 }
 
 
+# Session settings the operators rely on wherever the session comes from: stored
+# times are bucketed in UTC, and header maps may repeat a name in another case.
+REQUIRED_CONF = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
+}
+
+
+def ensure_required_conf(spark: SparkSession) -> None:
+    """Apply :data:`REQUIRED_CONF` to a session created elsewhere."""
+    for k, v in REQUIRED_CONF.items():
+        if spark.conf.get(k, None) != v:
+            spark.conf.set(k, v)
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "hitlens", **conf) -> SparkSession:
     """Create (or reuse) a session configured for hitlens jobs."""
     builder = SparkSession.builder.master(master).appName(app)

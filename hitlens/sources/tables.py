@@ -38,6 +38,11 @@ class Tables:
     data_dir: str
     _cache: dict = field(default_factory=dict, repr=False)
 
+    def __post_init__(self):
+        from hitlens.session import ensure_required_conf
+
+        ensure_required_conf(self.spark)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in TABLE_NAMES:
             raise AttributeError(name)
