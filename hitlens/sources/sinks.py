@@ -43,15 +43,17 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def append_new(df: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = (MONTH,),
-               time_col: str | None = "created_at") -> None:
+               time_col: str | None = "created_at", unique: bool = False) -> None:
     """Append rows whose ``keys`` are not yet stored, partitioned by ``partition_by``.
 
     The stored keys are read only from the partitions the new rows touch and,
     when ``time_col`` is part of the rows, only within their time range
     (copies share their time), which Parquet statistics prune at the scan.
+    ``unique`` says the new rows are already unique by ``keys`` (no
+    de-duplication shuffle).
     """
     spark = df.sparkSession
-    new = df.dropDuplicates(list(keys))
+    new = df if unique else df.dropDuplicates(list(keys))
     stored = read_stored(spark, path)
     if stored is not None:
         touched = new.select(*partition_by).distinct()

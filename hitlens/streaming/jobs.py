@@ -289,13 +289,13 @@ def stream_ingest_hits(spark: SparkSession, source: str, out_dir: str, checkpoin
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         t = I.ingest_hits(batch, websites, agent_rules, geo_ranges, secret, rotation, blocked)
-        append_new(with_month(t["events"]), f"{out}/website_event", ["event_id"])
+        append_new(with_month(t["events"]), f"{out}/website_event", ["event_id"], unique=True)
         append_new(with_month(t["event_data"]), f"{out}/event_data",
                    ["event_id", "data_key", "data_type", "string_value", "number_value", "date_value"])
         append_new(with_month(t["session_data"]), f"{out}/session_data",
                    ["website_id", "session_id", "data_key", "created_at", "data_type", "string_value", "number_value",
                     "date_value"])
-        append_new(with_month(t["quarantine"], "received_at"), f"{out}/quarantine", ["_hit_key"])
+        append_new(with_month(t["quarantine"], "received_at"), f"{out}/quarantine", ["_hit_key"], unique=True)
         t["release"]()
 
     hits = read_stream(spark, source, schemas.HITS, files_per_batch)
