@@ -15,7 +15,7 @@ from hitlens.operators.events import event_metrics
 from hitlens.plans.defaults import SCOPE_SQL, default_query
 from hitlens.session import scratch_path
 from hitlens.sources.sinks import (guard_csv_rows, overwrite_partitions, publish_events, rewrite_partitions,
-                                   with_month, write_csv_files)
+                                   with_month, write_csv_files, write_messages)
 from hitlens.sources.tables import Tables
 
 
@@ -94,8 +94,11 @@ FROM v GROUP BY 1, 2
 
 
 def run_publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages for events and their properties, written to a JSON-lines sink by topic and read back."""
     t = _t(spark, data_dir)
-    return publish_events(t.website_event, t.event_data)
+    path = scratch_path(spark, "messages")
+    write_messages(publish_events(t.website_event, t.event_data), path)
+    return spark.read.schema("msg_key string, value string, topic string").json(path).select("topic", "msg_key", "value")
 
 
 def export_lists(spark: SparkSession, data_dir: str) -> DataFrame:
