@@ -268,3 +268,19 @@ def journey_transitions(events: DataFrame, websites: DataFrame, q: Query, steps:
     return (firsts.where(F.col("target").isNotNull() & (F.col("step") < steps))
             .groupBy(F.col("step").cast("int").alias("step"), "source", "target")
             .agg(F.count(F.lit(1)).alias("visits")))
+
+
+def retention_weekly(events: DataFrame, websites: DataFrame, q: Query, max_week: int = 12) -> DataFrame:
+    """Weekly cohorts by the local ISO week (Monday start) of first activity, and returns in weeks 0 to ``max_week``."""
+    tz = q.timezone
+    week = F.to_date(F.date_trunc("week", local_date("created_at", tz).cast("timestamp")))
+    cohorts = report_rows(events, websites, q).groupBy("session_id").agg(F.min(week).alias("date"))
+    activity = scoped(events, websites, q).select("session_id", week.alias("_w")).distinct()
+    weeks = (activity.join(cohorts, "session_id")
+             .withColumn("week", (F.datediff("_w", "date") / 7).cast("int"))
+             .where((F.col("week") >= 0) & (F.col("week") <= max_week)))
+    returning = weeks.groupBy("date", "week").agg(F.count_distinct("session_id").alias("return_visitors"))
+    sizes = cohorts.groupBy("date").agg(F.count(F.lit(1)).alias("visitors"))
+    return (returning.join(sizes, "date")
+            .select("date", "week", "visitors", "return_visitors",
+                    (F.lit(100.0) * F.col("return_visitors") / F.col("visitors")).alias("percentage")))

@@ -174,3 +174,22 @@ f AS (SELECT a.r AS step, a.label AS source, b.label AS target FROM lab a JOIN l
       ON a.session_id = b.session_id AND a.visit_id = b.visit_id AND b.r = a.r + 1 WHERE b.r <= 5)
 SELECT step::INT AS step, source, target, count(*)::BIGINT AS visits FROM f GROUP BY 1, 2, 3
 """
+
+
+def run_retention_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return B.retention_weekly(t.website_event, t.website, default_query(spark, data_dir))
+
+
+RETENTION_WEEKLY_SQL = SCOPE_SQL + """
+, coh AS (SELECT session_id, min(date_trunc('week', CAST(timezone('America/New_York', created_at) AS DATE)))::DATE AS d
+          FROM ev GROUP BY 1),
+act AS (SELECT DISTINCT session_id, date_trunc('week', CAST(timezone('America/New_York', created_at) AS DATE))::DATE AS a
+        FROM scoped),
+x AS (SELECT coh.d AS date, (datediff('day', coh.d, act.a) // 7)::INT AS week, coh.session_id
+      FROM coh JOIN act USING (session_id)),
+sizes AS (SELECT d AS date, count(*) AS visitors FROM coh GROUP BY 1)
+SELECT date, week, visitors::BIGINT AS visitors, count(DISTINCT session_id)::BIGINT AS return_visitors,
+       100.0 * count(DISTINCT session_id) / visitors AS percentage
+FROM x JOIN sizes USING (date) WHERE week BETWEEN 0 AND 12 GROUP BY date, week, visitors
+"""

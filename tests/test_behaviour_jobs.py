@@ -16,6 +16,7 @@ CASES = [
     ("attribution_first_click", P.run_attribution_first_click, P.ATTRIBUTION_FIRST_CLICK_SQL),
     ("attribution_last_click", P.run_attribution_last_click, P.ATTRIBUTION_LAST_CLICK_SQL),
     ("journey_transitions", P.run_journey_transitions, P.JOURNEY_TRANSITIONS_SQL),
+    ("retention_weekly", P.run_retention_weekly, P.RETENTION_WEEKLY_SQL),
 ]
 
 
