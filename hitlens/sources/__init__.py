@@ -1,0 +1 @@
+"""Reading stored tables and raw hits; idempotent table, message and export writers."""
