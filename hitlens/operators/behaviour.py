@@ -101,11 +101,12 @@ def funnel_reach(rows: DataFrame, n: int, window_minutes: int) -> DataFrame:
     return cur.groupBy("session_id").agg(F.max(reach).alias("reach"))
 
 
-def funnel_levels(reach: DataFrame, steps: Sequence[Step]) -> DataFrame:
-    """Per step: visitors, previous, dropped, dropoff and remaining from visitor reach."""
+def funnel_levels(reach: DataFrame, steps: Sequence[Step], keys: Sequence[str] = ()) -> DataFrame:
+    """Per step (and per ``keys`` group): visitors, previous, dropped, dropoff and remaining from visitor reach."""
     n = len(steps)
-    counts = reach.agg(*[F.coalesce(F.sum(F.when(F.col("reach") >= k, 1).otherwise(0)), F.lit(0)).cast("long").alias(f"c{k}")
-                         for k in range(1, n + 1)])
+    counts = reach.groupBy(*keys).agg(
+        *[F.coalesce(F.sum(F.when(F.col("reach") >= k, 1).otherwise(0)), F.lit(0)).cast("long").alias(f"c{k}")
+          for k in range(1, n + 1)])
     structs = []
     for k, s in enumerate(steps, start=1):
         v = F.col(f"c{k}")
@@ -116,7 +117,7 @@ def funnel_levels(reach: DataFrame, steps: Sequence[Step]) -> DataFrame:
         structs.append(F.struct(F.lit(k).alias("step"), F.lit(s.type).alias("type"), F.lit(s.value).alias("value"),
                                 v.alias("visitors"), prev.alias("previous"), dropped.alias("dropped"),
                                 dropoff.alias("dropoff"), remaining.alias("remaining")))
-    return counts.select(F.inline(F.array(*structs)))
+    return counts.select(*keys, F.inline(F.array(*structs)))
 
 
 def funnel(events: DataFrame, websites: DataFrame, q: Query, steps: Sequence[Step], window_minutes: int,
@@ -284,3 +285,19 @@ def retention_weekly(events: DataFrame, websites: DataFrame, q: Query, max_week:
     return (returning.join(sizes, "date")
             .select("date", "week", "visitors", "return_visitors",
                     (F.lit(100.0) * F.col("return_visitors") / F.col("visitors")).alias("percentage")))
+
+
+def funnel_by_dimension(events: DataFrame, websites: DataFrame, q: Query, steps: Sequence[Step], window_minutes: int,
+                        dimension: str = "device", props: DataFrame | None = None) -> DataFrame:
+    """Funnel levels per value of a visitor attribute, taken from the visitor's first row in scope.
+
+    Visitors who match no step are counted in no group; NULL and '' values
+    form the group ''.
+    """
+    if not 2 <= len(steps) <= 8:
+        raise ValueError("a funnel has 2 to 8 steps")
+    rows = report_rows(events, websites, q).dropDuplicates(["event_id"])
+    first = rows.groupBy("session_id").agg(
+        F.min(F.struct("created_at", "event_id", blank(dimension).alias("_d"))).getField("_d").alias(dimension))
+    reach = funnel_reach(_with_step_flags(rows, props, steps), len(steps), window_minutes)
+    return funnel_levels(reach.join(first, "session_id"), steps, [dimension])

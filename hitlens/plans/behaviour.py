@@ -193,3 +193,31 @@ SELECT date, week, visitors::BIGINT AS visitors, count(DISTINCT session_id)::BIG
        100.0 * count(DISTINCT session_id) / visitors AS percentage
 FROM x JOIN sizes USING (date) WHERE week BETWEEN 0 AND 12 GROUP BY date, week, visitors
 """
+
+
+def run_funnel_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return B.funnel_by_dimension(t.website_event, t.website, default_query(spark, data_dir), FUNNEL_STEPS,
+                                 FUNNEL_WINDOW_MINUTES, "device")
+
+
+FUNNEL_BY_DIMENSION_SQL = SCOPE_SQL + """
+, s1 AS (SELECT DISTINCT session_id, created_at AS t FROM ev WHERE url_path = '/'),
+s2 AS (SELECT DISTINCT e.session_id, e.created_at AS t FROM ev e JOIN s1 ON e.session_id = s1.session_id
+       AND e.created_at >= s1.t AND e.created_at <= s1.t + INTERVAL 1440 MINUTE WHERE e.event_name = 'add_to_cart'),
+s3 AS (SELECT DISTINCT e.session_id, e.created_at AS t FROM ev e JOIN s2 ON e.session_id = s2.session_id
+       AND e.created_at >= s2.t AND e.created_at <= s2.t + INTERVAL 1440 MINUTE WHERE e.event_name = 'purchase'),
+dim AS (SELECT session_id, arg_min(coalesce(device, ''), (created_at, event_id)) AS device FROM ev GROUP BY 1),
+r AS (SELECT d.device, d.session_id, (d.session_id IN (SELECT session_id FROM s1))::INT AS r1,
+             (d.session_id IN (SELECT session_id FROM s2))::INT AS r2, (d.session_id IN (SELECT session_id FROM s3))::INT AS r3
+      FROM dim d WHERE d.session_id IN (SELECT session_id FROM ev WHERE url_path = '/' OR event_name IN ('add_to_cart', 'purchase'))),
+c AS (SELECT device, sum(r1) AS c1, sum(r2) AS c2, sum(r3) AS c3 FROM r GROUP BY 1),
+lv AS (SELECT device, 1 AS step, 'path' AS type, '/' AS value, c1 AS visitors, 0 AS previous, c1 FROM c
+       UNION ALL SELECT device, 2, 'event', 'add_to_cart', c2, c1, c1 FROM c
+       UNION ALL SELECT device, 3, 'event', 'purchase', c3, c2, c1 FROM c)
+SELECT device, step::INT AS step, type, value, visitors::BIGINT AS visitors, previous::BIGINT AS previous,
+       (CASE WHEN previous > 0 THEN previous - visitors ELSE 0 END)::BIGINT AS dropped,
+       CASE WHEN step = 1 OR previous = 0 THEN NULL ELSE 1 - visitors / previous END AS dropoff,
+       CASE WHEN c1 = 0 THEN NULL ELSE visitors / c1 END AS remaining
+FROM lv
+"""

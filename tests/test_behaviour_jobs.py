@@ -17,6 +17,7 @@ CASES = [
     ("attribution_last_click", P.run_attribution_last_click, P.ATTRIBUTION_LAST_CLICK_SQL),
     ("journey_transitions", P.run_journey_transitions, P.JOURNEY_TRANSITIONS_SQL),
     ("retention_weekly", P.run_retention_weekly, P.RETENTION_WEEKLY_SQL),
+    ("funnel_by_dimension", P.run_funnel_by_dimension, P.FUNNEL_BY_DIMENSION_SQL),
 ]
 
 
