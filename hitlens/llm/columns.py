@@ -30,3 +30,8 @@ def stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def sent_if_small(keys: DataFrame, rows: int = 2_000_000) -> DataFrame:
+    """``keys`` (a few numbers a row), to be broadcast if it has at most ``rows`` rows; larger ones join by a shuffle."""
+    return F.broadcast(keys) if keys.count() <= rows else keys

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitlens.llm.arrays import mix, shingle_sets
-from hitlens.llm.columns import stage
+from hitlens.llm.columns import sent_if_small, stage
 from hitlens.llm.components import connected_components
 
 BANDS, ROWS = 30, 5
@@ -122,7 +122,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
                    .select("id", "first_id").distinct(), "equal-sets")
     texts = signed.join(filled.where("id = first_id").select("id").distinct(), "id", "left_semi").where("n_shingles > 0")
     pairs = stage(spark, candidate_pairs(spark, texts), "pairs")
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    ids = sent_if_small(stage(spark, pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "paired-ids"))
     sets = stage(spark, full_sets(docs, id_col, text_col, shingle_words, ids), "shingle-sets")
     compared = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("s")), "a")
                 .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("t")), "b")

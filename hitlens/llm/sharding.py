@@ -10,12 +10,17 @@ from pyspark.sql import functions as F
 from hitlens.session import scratch_path
 
 
-def _fisher_yates(seed: int):
-    def shuffle(key: tuple[pa.Scalar], bucket: pa.Table) -> pa.Table:
-        """Sort the bucket into a fixed order, then permute it by a Fisher-Yates shuffle of its row numbers."""
+def _fisher_yates(seed: int, shards: int):
+    def shuffle(key: tuple[pa.Scalar], bucket: pa.Table, place: pa.Table) -> pa.Table:
+        """Sort the bucket into a fixed order, permute it by a Fisher-Yates shuffle and number its rows."""
         bucket = bucket.take(pa.compute.sort_indices(bucket, [("_order", "ascending")]))
-        places = np.random.default_rng([seed, key[0].as_py()]).permutation(len(bucket))
-        return bucket.take(pa.array(places)).drop_columns(["_order"]).append_column("_place", pa.array(np.arange(len(bucket))))
+        bucket = bucket.take(pa.array(np.random.default_rng([seed, key[0].as_py()]).permutation(len(bucket))))
+        first, rows = place.column("first")[0].as_py(), place.column("rows")[0].as_py()
+        bounds = np.arange(shards + 1) * rows // shards
+        rank = first + np.arange(len(bucket))
+        shard = np.searchsorted(bounds, rank, "right") - 1
+        return bucket.drop_columns(["_bucket", "_order"]).append_column("shard", pa.array(shard, pa.int32())).append_column(
+            "slot", pa.array(rank - bounds[shard], pa.int64()))
 
     return shuffle
 
@@ -40,15 +45,11 @@ def write_shards(spark: SparkSession, docs: DataFrame, path: str, shards: int =
     dealt = docs.withColumns({"_bucket": F.pmod(order, F.lit(buckets)).cast("int"), "_order": F.xxhash64(F.lit(seed + 1), F.col(id_col))})
     sizes = dealt.groupBy("_bucket").agg(F.count("*").alias("n"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_first"),
-                           F.sum("n").over(Window.partitionBy()).alias("_rows"))
+    places = sizes.select("_bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"),
+                          F.sum("n").over(Window.partitionBy()).alias("rows"))
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    shuffled = dealt.groupBy("_bucket").applyInArrow(_fisher_yates(seed), f"{fields}, _bucket int, _place long")
-    rank = F.col("_first") + F.col("_place")
-    shard = F.floor(((rank + 1) * shards - 1) / F.col("_rows"))
-    first = F.floor(shard * F.col("_rows") / shards)
-    placed = (shuffled.join(offsets, "_bucket").withColumns({"shard": shard.cast("int"), "slot": (rank - first).cast("long")})
-              .drop("_bucket", "_place", "_first", "_rows"))
+    placed = dealt.groupBy("_bucket").cogroup(places.groupBy("_bucket")).applyInArrow(
+        _fisher_yates(seed, shards), f"{fields}, shard int, slot long")
     placed.write.partitionBy("shard").parquet(path)
     return spark.read.schema(placed.schema).parquet(path)
 
