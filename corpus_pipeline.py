@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitlens.llm import byte_bpe, decontamination, line_dedup, minhash_dedup, toxicity
-from hitlens.llm.columns import stage
+from hitlens.llm.columns import sent_if_small, stage
 from hitlens.llm.queries import tokenizer_file
 from hitlens.sources.tables import read_table
 
@@ -28,14 +28,15 @@ def remove_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    judged = minhash_dedup.near_duplicates(spark, docs)
-    return docs.join(judged.where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    extra = stage(spark, minhash_dedup.near_duplicates(spark, docs).where("not kept").select("doc_id"), "near-duplicates")
+    return docs.join(sent_if_small(extra), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Without the documents that hold a benchmark item."""
     leaks = decontamination.find_leaks(spark, docs, read_table(spark, folder, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    leaky = stage(spark, leaks.select("doc_id").distinct(), "leaky-documents")
+    return docs.join(sent_if_small(leaky), "doc_id", "left_anti").select(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
