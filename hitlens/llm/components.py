@@ -31,5 +31,5 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
                       .union(hung.where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))).distinct(), "stars")
         seen = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if seen == state:
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
+            return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(edges.select("v", "v").distinct())
         state = seen

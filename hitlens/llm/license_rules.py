@@ -18,18 +18,18 @@ HAND_WRITTEN = """
 title|apache-2.0|apache|apache (?:software )?licen[sc]e(?: version)? 2(?: 0)?
 title|apache-1.1|apache|apache (?:software )?licen[sc]e(?: version)? 1 1
 title|apache|apache|apache (?:software )?licen[sc]e
-tag|apache-2.0|apache|www apache org licenses license 2 0
+tag|apache-2.0|www apache org|www apache org licenses license 2 0
 terms|apache-2.0|perpetual|perpetual worldwide non exclusive no charge royalty free irrevocable (?:copyright|patent) license
-terms|apache-2.0|basis|distributed on an as is basis without warranties or conditions of any kind
-title|mit|mit|(?:the )?mit licen[sc]e
+terms|apache-2.0|distributed on an|distributed on an as is basis without warranties or conditions of any kind
+title|mit|mit licen|(?:the )?mit licen[sc]e
 title|mit|expat|expat licen[sc]e
 tag|mit|opensource|opensource org licenses mit
 terms|mit|free of charge|permission is hereby granted free of charge to any person obtaining a copy
 terms|mit|substantial|(?:the )?above copyright notice and this permission notice shall be included in all copies or substantial portions
 terms|mit|sublicense|use copy modify merge publish distribute sublicense and or sell copies
-title|mit-0|mit|mit no attribution
+title|mit-0|mit no attribution|mit no attribution
 title|x11|x11|x11 licen[sc]e
-title|isc|isc|isc licen[sc]e
+title|isc|isc licen|isc licen[sc]e
 terms|isc|with or without fee|permission to use copy modify and or distribute this software for any purpose with or without fee
 title|bsd-4-clause|bsd|(?:4 clause|original) bsd licen[sc]e
 title|bsd-3-clause|bsd|(?:3 clause|new|revised|modified) bsd licen[sc]e
@@ -47,25 +47,25 @@ title|gpl-1.0|general public|(?:gnu )?general public licen[sc]e version 1(?: 0)?
 title|gpl|general public|gnu general public licen[sc]e
 title|gpl-3.0|gpl|gpl ?v?(?:ersion )?3(?: 0)?
 title|gpl-2.0|gpl|gpl ?v?(?:ersion )?2(?: 0)?
-tag|gpl|gnu|www gnu org (?:licenses|copyleft) gpl
+tag|gpl|www gnu org|www gnu org (?:licenses|copyleft) gpl
 title|lgpl-3.0|general public|(?:gnu )?lesser general public licen[sc]e v(?:ersion )?3(?: 0)?
 title|lgpl-2.1|general public|(?:gnu )?lesser general public licen[sc]e v(?:ersion )?2 1
 title|lgpl-2.0|general public|(?:gnu )?library general public licen[sc]e(?: v(?:ersion )?2(?: 0)?)?
 title|lgpl|general public|(?:gnu )?lesser general public licen[sc]e
 title|lgpl|lgpl|lgpl(?: ?v?[23](?: [01])?)?
-tag|lgpl|gnu|www gnu org (?:licenses|copyleft) lgpl
+tag|lgpl|www gnu org|www gnu org (?:licenses|copyleft) lgpl
 title|agpl-3.0|general public|(?:gnu )?affero general public licen[sc]e(?: v(?:ersion )?3(?: 0)?)?
 title|agpl-3.0|agpl|agpl(?: ?v?3(?: 0)?)?
-tag|agpl-3.0|gnu|www gnu org licenses agpl
+tag|agpl-3.0|www gnu org|www gnu org licenses agpl
 terms|gpl|redistribute it and or modify|you can redistribute it and or modify it under the terms of the gnu general public licen[sc]e
 terms|gpl|copyleft|this is a copyleft licen[sc]e
 title|gfdl|documentation|gnu free documentation licen[sc]e(?: version 1 [123])?
-tag|gfdl|gnu|www gnu org (?:licenses|copyleft) fdl
+tag|gfdl|www gnu org|www gnu org (?:licenses|copyleft) fdl
 title|mpl-2.0|mozilla|mozilla public licen[sc]e(?: v(?:ersion)?)? ?2 0
 title|mpl-1.1|mozilla|mozilla public licen[sc]e(?: v(?:ersion)?)? ?1 1
 title|mpl|mozilla|mozilla public licen[sc]e
 title|mpl|mpl|mpl ?v?(?:1 1|2 0)
-tag|mpl-2.0|mozilla|(?:www )?mozilla org mpl(?: 2 0)?
+tag|mpl-2.0|mozilla org|(?:www )?mozilla org mpl(?: 2 0)?
 title|epl-2.0|eclipse|eclipse public licen[sc]e(?: v(?:ersion)?)? ?2 0
 title|epl-1.0|eclipse|eclipse public licen[sc]e(?: v(?:ersion)?)? ?1 0
 title|epl|eclipse|eclipse public licen[sc]e
@@ -73,13 +73,13 @@ title|edl-1.0|eclipse|eclipse distribution licen[sc]e(?: v(?:ersion)? ?1 0)?
 title|cddl-1.1|common development|common development and distribution licen[sc]e(?: cddl)? version 1 1
 title|cddl-1.0|common development|common development and distribution licen[sc]e(?: cddl)?(?: version 1 0)?
 title|cpl-1.0|common public|common public licen[sc]e(?: version 1 0)?
-title|ipl-1.0|ibm|ibm public licen[sc]e(?: version 1 0)?
-title|artistic-2.0|artistic|artistic licen[sc]e(?: version)? 2 0
-title|artistic|artistic|artistic licen[sc]e
-title|perl|perl|same terms as perl(?: itself)?
+title|ipl-1.0|ibm public|ibm public licen[sc]e(?: version 1 0)?
+title|artistic-2.0|artistic licen|artistic licen[sc]e(?: version)? 2 0
+title|artistic|artistic licen|artistic licen[sc]e
+title|perl|same terms as perl|same terms as perl(?: itself)?
 title|python-2.0|python|python software foundation licen[sc]e(?: version 2)?
 title|php-3.0|php|php licen[sc]e(?: version 3 0[01]?)?
-title|ruby|ruby|ruby licen[sc]e
+title|ruby|ruby licen|ruby licen[sc]e
 title|zlib|zlib|zlib(?: libpng)? licen[sc]e
 terms|zlib|misrepresented|the origin of this software must not be misrepresented
 title|libpng|libpng|libpng licen[sc]e
@@ -99,15 +99,15 @@ title|afl-3.0|academic free|academic free licen[sc]e(?: v(?:ersion)? ?3 0)?
 title|upl-1.0|universal permissive|universal permissive licen[sc]e(?: v(?:ersion)? ?1 0)?
 title|ncsa|illinois|university of illinois ncsa open source licen[sc]e
 title|postgresql|postgresql|postgresql licen[sc]e
-title|curl|curl|curl licen[sc]e
-title|vim|vim|vim licen[sc]e
+title|curl|curl licen|curl licen[sc]e
+title|vim|vim licen|vim licen[sc]e
 title|w3c|w3c|w3c software (?:notice and )?licen[sc]e
 title|unicode|unicode|unicode (?:terms of use|licen[sc]e(?: v3)?)
-title|json|json|json licen[sc]e
+title|json|json licen|json licen[sc]e
 terms|json|good not evil|shall be used for good not evil
 title|sspl-1.0|server side public|server side public licen[sc]e(?: v(?:ersion)? ?1)?
 title|busl-1.1|business source|business source licen[sc]e(?: 1 1)?
-title|elastic-2.0|elastic|elastic licen[sc]e(?: 2 0)?
+title|elastic-2.0|elastic licen|elastic licen[sc]e(?: 2 0)?
 title|commons-clause|commons clause|commons clause(?: license condition v1 0)?
 title|openrail|openrail|openrail(?: m)?(?: licen[sc]e)?
 title|llama|llama|llama [234](?: [123])? community licen[sc]e
@@ -144,8 +144,8 @@ title|public-domain|domaine public|dans le domaine public
 title|public-domain|dominio|dominio p.blico
 hint|reserved|rights reserved|(?:some|all) rights reserved
 hint|reserved|alle rechte|alle rechte vorbehalten
-hint|reserved|droits|tous droits réservés
-hint|reserved|derechos|todos los derechos reservados
+hint|reserved|tous droits|tous droits réservés
+hint|reserved|todos los derechos|todos los derechos reservados
 hint|copyright|copyright|copyright (?:c |© )?(?:19|20)[0-9][0-9](?: (?:19|20)[0-9][0-9])?
 hint|copyright|©|© ?(?:19|20)[0-9][0-9]
 hint|proprietary|proprietary|(?:confidential and proprietary|proprietary and confidential)
@@ -153,9 +153,9 @@ hint|proprietary|without the prior|may (?:not )?be reproduced [^ ]+(?: [^ ]+){0,
 hint|proprietary|redistributed|may not be (?:published broadcast rewritten or |copied or )?redistributed
 hint|proprietary|unauthorized|unauthori[sz]ed (?:copying|reproduction|use|distribution)(?: [^ ]+){0,6} (?:is )?(?:strictly )?prohibited
 hint|proprietary|end user|end user licen[sc]e agreement
-hint|non-commercial|commercial|for non ?commercial (?:use|purposes)(?: only)?
-hint|non-commercial|personal use|for personal use only
-hint|research-only|research|for research (?:use|purposes) only
+hint|non-commercial|for non|for non ?commercial (?:use|purposes)(?: only)?
+hint|non-commercial|for personal use|for personal use only
+hint|research-only|for research|for research (?:use|purposes) only
 hint|no-warranty|warranty|without (?:any )?warranty of any kind(?: express or implied)?
 hint|no-warranty|merchantability|warranties of merchantability fitness for a particular purpose
 hint|license-notice|licensed under|licensed under (?:the )?(?:terms of )?

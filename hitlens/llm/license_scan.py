@@ -79,7 +79,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     keywords = [k for k in keywords if not any(other != k and other in k for other in keywords)]
 
     def scan(w: Column) -> Column:
-        some = w.rlike("|".join(keywords))
+        some = w.rlike(f" (?:{'|'.join(keywords)})")
         none = F.array().cast("array<struct<first:int,till:int,rule:int,label:string,sure:double>>")
         return F.struct(F.when(w == "  ", 0).otherwise(spaces(w) - 1).cast("long").alias("n_words"),
                         F.when(some, detections(w, base)).otherwise(none).alias("base"),

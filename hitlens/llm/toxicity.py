@@ -83,7 +83,7 @@ def associated(lists: list[np.ndarray], toxic: np.ndarray, min_docs: int = 4, od
 
 
 def fit_severity(docs: DataFrame, grades: DataFrame, id_col: str = "doc_id", text_col: str = "text", grade_col: str = "toxic",
-                 rows: int = 10_000, levels: int = 3, steps: int = 500, rate: float = 0.3, ridge: float = 1e-5) -> SeverityModel:
+                 rows: int = 6_000, levels: int = 3, steps: int = 500, rate: float = 0.3, ridge: float = 1e-5) -> SeverityModel:
     """Learn severity from labelled documents, of which at most about ``rows`` are used.
 
     A grade above 0 means toxic. If the labels only say yes or no, toxic documents are graded
