@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hitlens.functions.text import blank, nonempty
 from hitlens.functions.timebucket import local_date
 from hitlens.functions.wildcard import wildcard_match
+from hitlens.functions.timebucket import bucket, effective_unit
 from hitlens.operators.base import report_rows, scoped, top
 from hitlens.operators.query import Query
 
@@ -79,9 +80,9 @@ def funnel_reach(rows: DataFrame, n: int, window_minutes: int) -> DataFrame:
     and only rows of its own chunk may start a chain.  A chain spans at most
     ``(n-1) * window``, so every chain is found in the chunk where it starts.
     """
-    span = max(1, (n - 1) * window_minutes * 60)
-    w_sec = window_minutes * 60
-    epoch = F.col("created_at").cast("long")
+    window = window_minutes * 60_000_000
+    span = max(1, (n - 1) * window)
+    epoch = F.unix_micros("created_at")
     chunk = F.floor(epoch / F.lit(span))
     any_match = F.lit(False)
     for k in range(1, n + 1):
@@ -94,7 +95,7 @@ def funnel_reach(rows: DataFrame, n: int, window_minutes: int) -> DataFrame:
     for k in range(2, n + 1):
         last = F.max(F.when(F.col(f"_q{k - 1}"), F.col("_ts"))).over(w)
         cur = cur.withColumn(f"_l{k}", last).withColumn(
-            f"_q{k}", F.col(f"_m{k}") & F.col(f"_l{k}").isNotNull() & (F.col("_ts") - F.col(f"_l{k}") <= w_sec))
+            f"_q{k}", F.col(f"_m{k}") & F.col(f"_l{k}").isNotNull() & (F.col("_ts") - F.col(f"_l{k}") <= window))
     reach = F.lit(0)
     for k in range(1, n + 1):
         reach = F.when(F.col(f"_q{k}"), F.lit(k)).otherwise(reach)
@@ -140,6 +141,14 @@ def goal(events: DataFrame, websites: DataFrame, q: Query, step: Step) -> DataFr
                            F.count(F.lit(1)).alias("total"))
 
 
+def goal_series(events: DataFrame, websites: DataFrame, q: Query, step: Step) -> DataFrame:
+    """Converting visitors per local time bucket; buckets without a conversion give no row."""
+    etype = 1 if step.type == "path" else 2
+    rows = report_rows(events, websites, q).where((F.col("event_type") == etype) & step_match(step))
+    unit = effective_unit(q.start, q.end, q.unit)
+    return rows.groupBy(bucket("created_at", unit, q.timezone).alias("bucket")).agg(F.count_distinct("session_id").alias("num"))
+
+
 def journeys(events: DataFrame, websites: DataFrame, q: Query, steps: int = 3, start: str | None = None,
              end: str | None = None, limit: int = 100) -> DataFrame:
     """Most common sequences of the first ``steps`` labels of visits.

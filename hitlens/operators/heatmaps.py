@@ -102,5 +102,5 @@ def ingest_heatmap(batches: DataFrame) -> DataFrame:
         F.when(kind == CLICK, rnd("_e.page_x")).alias("page_x"), F.when(kind == CLICK, rnd("_e.page_y")).alias("page_y"),
         rnd("page_w").alias("page_w"), rnd("page_h").alias("page_h"),
         rnd("viewport_w").alias("viewport_w"), rnd("viewport_h").alias("viewport_h"),
-        F.when(kind == SCROLL, F.least(F.lit(100), F.greatest(F.lit(0), rnd("_e.scroll_pct")))).alias("scroll_pct"),
+        F.when((kind == SCROLL) & F.col("_e.scroll_pct").isNotNull(), F.least(F.lit(100), F.greatest(F.lit(0), rnd("_e.scroll_pct")))).alias("scroll_pct"),
         F.timestamp_millis(F.col("_e.timestamp").cast("long")).alias("created_at"))

@@ -35,12 +35,12 @@ def sessionize(events: DataFrame, gap_seconds: int = 1800, keys=("website_id", "
     by more than ``gap_seconds`` (ordered by time, then event id); exactly
     the gap joins.
     """
-    keys = list(keys)
+    keys, gap = list(keys), gap_seconds * 1_000_000
     rows = events.dropDuplicates(["event_id"]).select(*keys, "event_id", "created_at")
-    rows = rows.withColumn("_ts", F.col("created_at").cast("long")).withColumn("_chunk", F.floor(F.col("_ts") / CHUNK_SECONDS))
+    rows = rows.withColumn("_ts", F.unix_micros("created_at")).withColumn("_chunk", F.floor(F.col("_ts") / (CHUNK_SECONDS * 1_000_000)))
     in_chunk = Window.partitionBy(*keys, "_chunk").orderBy("_ts", "event_id")
     rows = rows.withColumn("_prev", F.lag("_ts").over(in_chunk))
-    inner_start = F.col("_prev").isNotNull() & (F.col("_ts") - F.col("_prev") > gap_seconds)
+    inner_start = F.col("_prev").isNotNull() & (F.col("_ts") - F.col("_prev") > gap)
     rows = rows.withColumn("_inner_start", inner_start)
     summary = rows.groupBy(*keys, "_chunk").agg(
         F.min("_ts").alias("_first"), F.max("_ts").alias("_last"),
@@ -49,7 +49,7 @@ def sessionize(events: DataFrame, gap_seconds: int = 1800, keys=("website_id", "
     by_visitor = Window.partitionBy(*keys).orderBy("_chunk")
     summary = summary.withColumn("_prev_last", F.lag("_last").over(by_visitor))
     summary = summary.withColumn("_first_starts", F.col("_prev_last").isNull()
-                                 | (F.col("_first") - F.col("_prev_last") > gap_seconds))
+                                 | (F.col("_first") - F.col("_prev_last") > gap))
     summary = summary.withColumn("_n", F.col("_inner_n") + F.col("_first_starts").cast("int"))
     summary = summary.withColumn("_before", F.coalesce(F.sum("_n").over(by_visitor.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     own_last = F.coalesce(F.col("_inner_last"), F.when(F.col("_first_starts"), F.col("_first")))
@@ -63,7 +63,7 @@ def sessionize(events: DataFrame, gap_seconds: int = 1800, keys=("website_id", "
     seq = F.col("_before") + F.sum(F.col("_start").cast("int")).over(upto)
     start_ts = F.coalesce(F.last(F.when(F.col("_start"), F.col("_ts")), ignorenulls=True).over(upto), F.col("_carried"))
     return joined.select("event_id", *keys, seq.cast("int").alias("visit_seq"),
-                         F.timestamp_seconds(start_ts).alias("visit_start"))
+                         F.timestamp_micros(start_ts).alias("visit_start"))
 
 
 def _token_fold(pdf: pd.DataFrame) -> pd.DataFrame:

@@ -84,6 +84,18 @@ SELECT count(DISTINCT session_id) FILTER (WHERE event_type = 1 AND starts_with(u
 """
 
 
+def run_goal_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Converting visitors of the packaged goal per local day."""
+    t = Tables(spark, data_dir)
+    return B.goal_series(t.website_event, t.website, default_query(spark, data_dir), GOAL_STEP)
+
+
+GOAL_SERIES_SQL = SCOPE_SQL + """
+SELECT date_trunc('day', created_at AT TIME ZONE 'America/New_York')::TIMESTAMP AS bucket, count(DISTINCT session_id)::BIGINT AS num
+FROM ev WHERE event_type = 1 AND starts_with(url_path, '/checkout') GROUP BY 1
+"""
+
+
 def run_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return B.journeys(t.website_event, t.website, default_query(spark, data_dir), steps=3)

@@ -9,7 +9,7 @@ their own parameters use the operators directly.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +30,9 @@ class Defaults:
     end: datetime
 
 
-def _utc(t: datetime) -> datetime:
-    return t.replace(tzinfo=timezone.utc) if t.tzinfo is None else t.astimezone(timezone.utc)
+def utc_time(micros: int) -> datetime:
+    """The UTC time of a ``unix_micros`` value, whatever the zone of this process."""
+    return datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=micros)
 
 
 def busiest_website(spark: SparkSession, data_dir: str) -> Defaults:
@@ -44,9 +45,10 @@ def busiest_website(spark: SparkSession, data_dir: str) -> Defaults:
     if key not in _memo:
         ev = Tables(spark, data_dir).website_event
         row = (ev.groupBy("website_id")
-               .agg(F.count(F.lit(1)).alias("n"), F.min("created_at").alias("lo"), F.max("created_at").alias("hi"))
+               .agg(F.count(F.lit(1)).alias("n"), F.min(F.unix_micros("created_at")).alias("lo"),
+                    F.max(F.unix_micros("created_at")).alias("hi"))
                .orderBy(F.desc("n"), F.asc("website_id")).first())
-        _memo[key] = Defaults(row["website_id"], _utc(row["lo"]), _utc(row["hi"]))
+        _memo[key] = Defaults(row["website_id"], utc_time(row["lo"]), utc_time(row["hi"]))
     return _memo[key]
 
 

@@ -58,8 +58,36 @@ FROM r GROUP BY ALL
 
 def run_rollup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     q = default_query(spark, data_dir)
-    rollup = M.hourly_rollup(_t(spark, data_dir).website_event)
-    return M.rollup_report(rollup, q.website_id, q.start, q.end)
+    return M.rollup_report(site_rollup(spark, data_dir, q.website_id), q.website_id, q.start, q.end)
+
+
+def site_rollup(spark: SparkSession, data_dir: str, website_id: str) -> DataFrame:
+    """The hourly rollup of one website from its reset time on; only its events are read."""
+    t = _t(spark, data_dir)
+    rollup = M.hourly_rollup(t.website_event.where(F.col("website_id") == website_id))
+    reset = t.website.where(F.col("website_id") == website_id).select("website_id", "reset_at")
+    return rollup.join(reset, "website_id", "left").where(F.col("reset_at").isNull() | (F.col("hour") >= F.col("reset_at"))).drop("reset_at")
+
+
+def run_rollup_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views and visitors per local day, answered from the rollup."""
+    q = default_query(spark, data_dir)
+    rollup = site_rollup(spark, data_dir, q.website_id)
+    views, visitors = (M.rollup_series(rollup, q.website_id, q.start, q.end, q.unit, q.timezone, measure).withColumnRenamed("y", measure)
+                       for measure in ("pageviews", "visitors"))
+    return views.join(visitors, "bucket")
+
+
+def run_rollup_page_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages by visitors, answered from the rollup."""
+    q = default_query(spark, data_dir)
+    return M.rollup_page_metrics(site_rollup(spark, data_dir, q.website_id), q.website_id, q.start, q.end)
+
+
+def run_rollup_visitor_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Browsers by visitors, answered from the rollup."""
+    q = default_query(spark, data_dir)
+    return M.rollup_visitor_metrics(site_rollup(spark, data_dir, q.website_id), q.website_id, q.start, q.end)
 
 
 ROLLUP_REPORT_SQL = SCOPE_SQL + """

@@ -11,6 +11,7 @@ CASES = [
     ("funnel", P.run_funnel, P.FUNNEL_SQL),
     ("funnel_with_step_filters", P.run_funnel_with_step_filters, P.FUNNEL_WITH_STEP_FILTERS_SQL),
     ("goal", P.run_goal, P.GOAL_SQL),
+    ("goal_series", P.run_goal_series, P.GOAL_SERIES_SQL),
     ("journeys", P.run_journeys, P.JOURNEYS_SQL),
     ("retention", P.run_retention, P.RETENTION_SQL),
     ("attribution_first_click", P.run_attribution_first_click, P.ATTRIBUTION_FIRST_CLICK_SQL),
