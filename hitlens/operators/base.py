@@ -44,6 +44,8 @@ def filter_flag(q: Query) -> Column:
 def audience_rows(rows: DataFrame, events: DataFrame, q: Query, props: DataFrame | None = None,
                   visitor_props: DataFrame | None = None) -> DataFrame:
     """Apply the visitor- and visit-level audiences of a query (semi-joins)."""
+    props = q.event_properties if props is None else props
+    visitor_props = q.visitor_properties if visitor_props is None else visitor_props
     if q.cohort:
         rows = apply_cohort(rows, events, q.website_id, q.cohort)
     if q.exclude_bounce:

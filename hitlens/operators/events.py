@@ -91,12 +91,15 @@ def event_log(events: DataFrame, websites: DataFrame, props: DataFrame, q: Query
 
 def event_properties_in_scope(events: DataFrame, websites: DataFrame, props: DataFrame, q: Query,
                               event_types: Sequence[int] | None = None) -> DataFrame:
-    """Distinct property rows whose event is a scoped, filtered event row."""
+    """Distinct property rows whose event is a scoped, filtered event row.
+
+    Property rows carry their event's time, so the range prunes their scan too.
+    """
     rows = report_rows(events, websites, q)
     if event_types is not None:
         rows = rows.where(F.col("event_type").isin(*event_types))
     ids = rows.select("event_id").distinct()
-    return props.where(F.col("website_id") == q.website_id).join(ids, "event_id", "left_semi").distinct()
+    return scoped(props, websites, q).select(*props.columns).join(ids, "event_id", "left_semi").distinct()
 
 
 PROPERTY_COLUMNS = ("data_key", "data_type", "string_value", "number_value", "date_value")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitlens.operators.base import effective_filters, report_rows, top
+from hitlens.operators.base import effective_filters, report_rows, scoped, top
 from hitlens.operators.filters import filter_column, filters_condition
 from hitlens.operators.query import Query
 
@@ -29,15 +29,15 @@ def complete(columns) -> F.Column:
 def heatmap_samples(samples: DataFrame, events: DataFrame, websites: DataFrame, q: Query, mode: int) -> DataFrame:
     """Samples of the website, range and type with complete geometry, after the query's filters."""
     geometry = CLICK_GEOMETRY if mode == CLICK else SCROLL_GEOMETRY
-    rows = samples.where((F.col("website_id") == q.website_id) & (F.col("created_at") >= F.lit(q.start))
-                         & (F.col("created_at") <= F.lit(q.end)) & (F.col("event_type") == mode) & complete(geometry))
+    rows = scoped(samples, websites, q).where((F.col("event_type") == mode) & complete(geometry))
     filters, match = effective_filters(q)
     path_filters = [f for f in filters if filter_column(f.name) == "url_path"]
     other = [f for f in filters if filter_column(f.name) != "url_path"]
     if path_filters:
         rows = rows.where(filters_condition(path_filters, match))
-    if other or q.cohort or q.exclude_bounce:
-        visits = report_rows(events, websites, q.with_(filters=tuple(other), segment=None, match=match)).select("visit_id").distinct()
+    by_visit = q.with_(filters=tuple(other), segment=None, match=match)
+    if by_visit.selective:
+        visits = report_rows(events, websites, by_visit).select("visit_id").distinct()
         rows = rows.join(visits, "visit_id", "left_semi")
     return rows
 

@@ -6,6 +6,8 @@ from dataclasses import dataclass, field, replace
 from datetime import datetime
 from typing import Any
 
+from pyspark.sql import DataFrame
+
 
 @dataclass(frozen=True)
 class Filter:
@@ -32,7 +34,9 @@ class Query:
 
     ``segment`` and ``cohort`` are parsed saved-filter parameters (the JSON
     object of a segment row); ``exclude_bounce`` keeps only visits with more
-    than one page view.  ``now`` is never read from the clock: callers pass it.
+    than one page view.  ``event_filters`` and ``visitor_filters`` look at the
+    tables ``event_properties`` and ``visitor_properties``, which every report
+    then uses.  ``now`` is never read from the clock: callers pass it.
     """
 
     website_id: str
@@ -48,5 +52,14 @@ class Query:
     event_filters: tuple[PropertyFilter, ...] = field(default_factory=tuple)
     visitor_filters: tuple[PropertyFilter, ...] = field(default_factory=tuple)
 
+    event_properties: DataFrame | None = field(default=None, compare=False, repr=False)
+    visitor_properties: DataFrame | None = field(default=None, compare=False, repr=False)
+
+    @property
+    def selective(self) -> bool:
+        """Whether the query selects rows by more than website and range."""
+        return bool(self.filters or (self.segment or {}).get("filters") or self.cohort or self.exclude_bounce
+                    or self.event_filters or self.visitor_filters)
+
     def with_(self, **kw) -> "Query":
         return replace(self, **kw)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from hitlens.functions.text import blank, nonempty
 from hitlens.operators import traffic as TR
 from hitlens.operators.base import top
+from hitlens.operators.filters import apply_cohort
 from hitlens.operators.query import Query
 from hitlens.operators.scope import scope_events
 
@@ -63,10 +64,14 @@ def overview_report(events: DataFrame, websites: DataFrame, q: Query, top_n: int
     """The website dashboard as one table of sections.
 
     The website's rows for the current and comparison ranges are scoped once
-    and persisted; every section reads that slice.
+    and persisted; every section reads that slice. A cohort is looked up in all
+    events first, since its own range may lie outside the slice.
     """
     ps, _ = TR.comparison_range(q.start, q.end, "prev")
-    slice_ = scope_events(events, websites, q.website_id, ps, q.end).persist(StorageLevel.MEMORY_AND_DISK)
+    slice_ = scope_events(events, websites, q.website_id, ps, q.end)
+    if q.cohort:
+        slice_, q = apply_cohort(slice_, events, q.website_id, q.cohort), q.with_(cohort=None)
+    slice_ = slice_.persist(StorageLevel.MEMORY_AND_DISK)
     stats = TR.compare_periods(lambda qq: TR.website_stats(slice_, websites, qq), q, "prev")
     rates = TR.engagement_rates(stats).select(F.lit("stats").alias("section"), F.col("metric").alias("name"), "value", "prev")
 
