@@ -141,14 +141,16 @@ def export_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, df in parts:
         rows = df.select(F.lit(name).alias("file"), "x", "y")
         out = rows if out is None else out.unionByName(rows)
-    return guard_csv_rows(out)
+    return out
 
 
 def run_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seven top lists, written as one CSV file per list and returned."""
-    lists = export_lists(spark, data_dir)
+    """The seven top lists, computed once, written as one CSV file per list and returned."""
+    path = scratch_path(spark, "export-lists")
+    export_lists(spark, data_dir).write.parquet(path)
+    lists = spark.read.schema("file string, x string, y bigint").parquet(path)
     write_csv_files(lists, scratch_path(spark, "export"))
-    return lists
+    return guard_csv_rows(lists)
 
 
 EXPORT_CSV_SQL = SCOPE_SQL + """
@@ -185,11 +187,10 @@ def run_purge_website(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = []
     for name in PURGED_TABLES:
         path = working_copy(spark, data_dir, name)
-        before = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n"),
-                                              F.count_if(F.col("website_id") == q.website_id).alias("r")).first()
-        rewrite_partitions(spark, path, scratch_path(spark, f"{name}-staging"),
-                           lambda df: M.purge_website(df, q.website_id), F.col("website_id") == q.website_id)
-        counts.append((name, before["n"], before["r"]))
+        before = spark.read.parquet(path).count()
+        current = rewrite_partitions(spark, path, scratch_path(spark, f"{name}-staging"),
+                                     lambda df: M.purge_website(df, q.website_id), F.col("website_id") == q.website_id)
+        counts.append((name, before, before - spark.read.parquet(current).count()))
     return spark.createDataFrame(counts, "table_name string, rows_before bigint, rows_removed bigint")
 
 

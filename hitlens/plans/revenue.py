@@ -187,3 +187,37 @@ l AS (SELECT 'lcp' AS metric, lcp AS value, 2500 AS good, 4000 AS poor FROM s
 SELECT metric, value, CASE WHEN value IS NULL THEN NULL WHEN value <= 0 OR value <= good THEN 'good'
                            WHEN value <= poor THEN 'needs-improvement' ELSE 'poor' END AS rating FROM l
 """
+
+
+PRODUCT_KEY = "plan"
+
+
+def run_revenue_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per plan that the purchase events name."""
+    rev, ev, web, q = _args(spark, data_dir)
+    return R.revenue_by_property(rev, Tables(spark, data_dir).event_data, ev, web, q, CURRENCY, PRODUCT_KEY)
+
+
+REVENUE_BY_PRODUCT_SQL = SCOPE_SQL + REVENUE_CTE_SQL + """
+, listed AS (SELECT event_id, CASE WHEN data_type = 5 THEN coalesce(TRY_CAST(string_value AS JSON)::VARCHAR[], [])
+               WHEN data_type = 2 THEN [replace(string_value, '.0000', '')]
+               WHEN data_type = 4 THEN [strftime(date_trunc('hour', date_value), '%Y-%m-%d %H:%M:%S')] ELSE [string_value] END AS v
+             FROM event_data, prm WHERE website_id = prm.wid AND data_key = 'plan'),
+val AS (SELECT DISTINCT event_id, coalesce(value, '') AS value FROM (SELECT event_id, unnest(v) AS value FROM listed))
+SELECT coalesce(value, '') AS value, sum(revenue)::DECIMAL(38,4) AS revenue, count(DISTINCT rr.event_id) AS count,
+       count(DISTINCT session_id) AS unique_count FROM rr LEFT JOIN val USING (event_id) GROUP BY 1
+"""
+
+
+def run_revenue_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spending by month of first purchase, in UTC months."""
+    rev, ev, web, q = _args(spark, data_dir)
+    return R.revenue_cohorts(rev, ev, web, q.with_(timezone="UTC"), CURRENCY)
+
+
+REVENUE_COHORTS_SQL = SCOPE_SQL + REVENUE_CTE_SQL + """
+, m AS (SELECT *, date_trunc('month', created_at)::DATE AS mo, min(date_trunc('month', created_at)::DATE) OVER (PARTITION BY session_id) AS cohort FROM rr),
+size AS (SELECT cohort, count(DISTINCT session_id) AS buyers FROM m GROUP BY 1)
+SELECT cohort, date_diff('month', cohort, mo)::INT AS month, any_value(buyers) AS buyers, count(DISTINCT session_id) AS active_buyers,
+       count(DISTINCT event_id) AS orders, sum(revenue)::DECIMAL(38,4) AS revenue FROM m JOIN size USING (cohort) GROUP BY 1, 2
+"""

@@ -266,10 +266,12 @@ CASE
   ELSE '' END
 """
 
+PAID_PREFIX_SQL = """CASE WHEN contains(lower(coalesce(utm_medium, '')), 'cp') OR contains(lower(coalesce(utm_medium, '')), 'ppc')
+     OR contains(lower(coalesce(utm_medium, '')), 'retargeting') OR contains(lower(coalesce(utm_medium, '')), 'paid')
+     THEN 'paid' ELSE 'organic' END"""
+
 CHANNEL_ROWS_SQL = """
-, pre AS (SELECT *, CASE WHEN contains(lower(coalesce(utm_medium, '')), 'cp') OR contains(lower(coalesce(utm_medium, '')), 'ppc')
-                     OR contains(lower(coalesce(utm_medium, '')), 'retargeting') OR contains(lower(coalesce(utm_medium, '')), 'paid')
-                   THEN 'paid' ELSE 'organic' END AS prefix FROM ev WHERE event_type NOT IN (2, 5)),
+, pre AS (SELECT *, """ + PAID_PREFIX_SQL + """ AS prefix FROM ev WHERE event_type NOT IN (2, 5)),
 ch AS (SELECT *, """ + CHANNEL_CASE_SQL + """ AS x FROM pre),
 vc AS (SELECT session_id, visit_id,
               coalesce(nullif(arg_min(x, (CASE WHEN x <> '' THEN 0 ELSE 1 END, created_at, event_id)), ''), 'direct') AS channel,

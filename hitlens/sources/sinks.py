@@ -173,8 +173,13 @@ def guard_csv_rows(rows: DataFrame, text_cols: Sequence[str] = ("x",)) -> DataFr
 
 
 def write_csv_files(lists: DataFrame, path: str) -> None:
-    """One CSV file per list (``file`` column), with a header row."""
-    (lists.repartition("file").write.mode("errorifexists").partitionBy("file").option("header", True).csv(path))
+    """One CSV file per list (``file``), with a header row, in the order of the lists: largest ``y`` first, then ``x``.
+
+    Text that a spreadsheet would run as a formula gets a quote; blanks and line breaks stay.
+    """
+    ordered = lists.repartition("file").sortWithinPartitions("file", F.desc("y"), F.asc("x"))
+    (guard_csv_rows(ordered).write.mode("errorifexists").partitionBy("file")
+     .options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path))
 
 
 def folder(base: str, name: str) -> str:

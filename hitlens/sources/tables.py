@@ -22,6 +22,7 @@ TABLE_NAMES = (
     "session_data",
     "heatmap_event",
     "session_replay",
+    "recorder_batches",
 )
 
 
