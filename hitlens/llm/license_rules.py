@@ -1,8 +1,8 @@
 """Signature rules of licence texts.
 
 One rule per line: kind, label, keyword, pattern. Patterns apply to the lower-case words of a
-text with single spaces between them, so "Version 2.0" reads "version 2 0". The keyword is a
-part of every match and is looked up first. Kinds, from the surest to the weakest: ``tag``
+text with single spaces between them, so "Version 2.0" reads "version 2 0". Every match
+holds the keyword, at the start of a word; it is looked up first. Kinds, from the surest to the weakest: ``tag``
 (machine-readable identifiers and addresses), ``title`` (a licence's full name), ``terms``
 (sentences of the licence's own text) and ``hint`` (wording that many licences share).
 """
@@ -34,10 +34,13 @@ terms|isc|with or without fee|permission to use copy modify and or distribute th
 title|bsd-4-clause|bsd|(?:4 clause|original) bsd licen[sc]e
 title|bsd-3-clause|bsd|(?:3 clause|new|revised|modified) bsd licen[sc]e
 title|bsd-3-clause|bsd|bsd 3 clause(?: licen[sc]e)?
-title|bsd-2-clause|bsd|(?:2 clause|simplified|freebsd) (?:bsd )?licen[sc]e
+title|bsd-2-clause|bsd|(?:2 clause|simplified|freebsd) bsd licen[sc]e
+title|bsd-2-clause|2 clause licen|2 clause licen[sc]e
+title|bsd-2-clause|freebsd|freebsd licen[sc]e
 title|bsd-2-clause|bsd|bsd 2 clause(?: licen[sc]e)?
 title|bsd|bsd|bsd(?: style)? licen[sc]e
-title|0bsd|bsd|(?:zero clause|0) ?bsd(?: licen[sc]e)?
+title|0bsd|bsd|(?:zero clause|0) bsd(?: licen[sc]e)?
+title|0bsd|0bsd|0bsd(?: licen[sc]e)?
 terms|bsd|redistribution|redistribution and use in source and binary forms with or without modification are permitted
 terms|bsd-3-clause|endorse|may be used to endorse or promote products derived from this software
 terms|bsd-4-clause|advertising|all advertising materials mentioning features or use of this software
@@ -86,7 +89,7 @@ title|libpng|libpng|libpng licen[sc]e
 title|bsl-1.0|boost|boost software licen[sc]e(?: version 1 0)?
 title|unlicense|unlicense|(?:the )?unlicense
 terms|unlicense|unencumbered|this is free and unencumbered software released into the public domain
-title|wtfpl|public license|do what the (?:fuck|f k) you want to public licen[sc]e
+title|wtfpl|public licen|do what the (?:fuck|f k) you want to public licen[sc]e
 title|beerware|beer|beer ?ware licen[sc]e
 title|openssl|openssl|openssl licen[sc]e
 title|ofl-1.1|open font|(?:sil )?open font licen[sc]e(?: version 1 1)?
@@ -151,18 +154,19 @@ hint|copyright|©|© ?(?:19|20)[0-9][0-9]
 hint|proprietary|proprietary|(?:confidential and proprietary|proprietary and confidential)
 hint|proprietary|without the prior|may (?:not )?be reproduced [^ ]+(?: [^ ]+){0,12} without the prior written permission
 hint|proprietary|redistributed|may not be (?:published broadcast rewritten or |copied or )?redistributed
-hint|proprietary|unauthorized|unauthori[sz]ed (?:copying|reproduction|use|distribution)(?: [^ ]+){0,6} (?:is )?(?:strictly )?prohibited
+hint|proprietary|unauthori|unauthori[sz]ed (?:copying|reproduction|use|distribution)(?: [^ ]+){0,6} (?:is )?(?:strictly )?prohibited
 hint|proprietary|end user|end user licen[sc]e agreement
 hint|non-commercial|for non|for non ?commercial (?:use|purposes)(?: only)?
 hint|non-commercial|for personal use|for personal use only
 hint|research-only|for research|for research (?:use|purposes) only
 hint|no-warranty|warranty|without (?:any )?warranty of any kind(?: express or implied)?
 hint|no-warranty|merchantability|warranties of merchantability fitness for a particular purpose
-hint|license-notice|licensed under|licensed under (?:the )?(?:terms of )?
-hint|license-notice|released under|released under (?:the )?
-hint|license-notice|see the license|see the licen[sc]e for the specific language governing permissions
+hint|bsd-2-clause|simplified licen|simplified licen[sc]e
+hint|license-notice|licensed under|licensed under(?: the)?(?: terms of)?
+hint|license-notice|released under|released under(?: the)?
+hint|license-notice|see the licen|see the licen[sc]e for the specific language governing permissions
 hint|license-notice|license file|see (?:the )?(?:accompanying )?license file
-hint|license-notice|copy of the license|you may obtain a copy of the licen[sc]e at
+hint|license-notice|copy of the licen|you may obtain a copy of the licen[sc]e at
 """.strip()
 
 #: Short identifiers of the public SPDX list that source files carry in a tag.

@@ -76,7 +76,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     base = [(1.0, label, phrase, phrase) for phrase, label in BASE_PHRASES]
     words = F.concat(F.lit(" "), F.trim(F.regexp_replace(ascii_lower(F.coalesce(text_col, F.lit(""))), SEPARATORS, " ")), F.lit(" "))
     keywords = sorted({k for _, _, k, _ in rules + base})
-    keywords = [k for k in keywords if not any(other != k and other in k for other in keywords)]
+    keywords = [k for k in keywords if not any(other != k and k.startswith(other) for other in keywords)]
 
     def scan(w: Column) -> Column:
         some = w.rlike(f" (?:{'|'.join(keywords)})")

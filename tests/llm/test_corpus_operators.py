@@ -7,6 +7,7 @@ import itertools
 import os
 import random
 import re
+from re import _parser
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from hitlens.llm import (byte_bpe, chat_format, decontamination, exact_dedup, language_id, license_scan, line_dedup, minhash_dedup,
                          sharding, toxicity)
 from hitlens.llm.components import connected_components
+from hitlens.llm.license_rules import signature_rules
 
 SCHEMA = "doc_id long, text string, id string, hash string, chunk string"  # the last three only clash with inner names
 WORDS = "alder birch cedar dogwood elm fir gum hazel ivy juniper kapok larch maple nutmeg oak pine quince rowan spruce teak".split()
@@ -119,6 +121,37 @@ def test_license_notices(spark):
     assert [got[i].n_words for i in (0, 1, 4)] == [0, 0, 4]
 
 
+def matches(parts):
+    """Texts that a parsed pattern matches: every alternative, and every optional part with and without."""
+    texts = [""]
+    for kind, arg in parts:
+        kind = str(kind)
+        if kind == "LITERAL":
+            some = [chr(arg)]
+        elif kind == "IN" and str(arg[0][0]) != "NEGATE":
+            some = [chr(a if str(k) == "LITERAL" else a[0]) for k, a in arg]
+        elif kind in ("IN", "ANY", "NOT_LITERAL"):
+            some = ["x"]
+        elif kind == "BRANCH":
+            some = [t for branch in arg[1] for t in matches(branch)]
+        elif kind == "SUBPATTERN":
+            some = matches(arg[3])
+        else:
+            least, most, body = arg
+            some = [t * n for t in matches(body) for n in {least, max(1, least)}]
+        texts = [a + b for a in texts for b in dict.fromkeys(some)]
+    return texts
+
+
+def test_every_licence_rule_finds_a_text_that_holds_nothing_else(spark):
+    cases = [(label, t) for _, label, _, pattern in signature_rules() for t in matches(_parser.parse(pattern))]
+    cases += [("lgpl", "LGPL v2.1"), ("agpl-3.0", "AGPL v3"), ("0bsd", "0BSD")]
+    got = {r.doc_id: r.notices for r in license_scan.scan_licenses(table(spark, [t for _, t in cases])).collect()}
+    assert [c for i, c in enumerate(cases) if not got[i]] == []
+    assert {label for label, _ in cases} == {s.label for notices in got.values() for s in notices}
+    assert [[s.label for s in got[i]] for i in range(len(cases) - 3, len(cases))] == [["lgpl"], ["agpl-3.0"], ["0bsd"]]
+
+
 def test_reworded_benchmark_items(spark):
     item = "a train leaves the old station at 9 in the morning and travels 120 km to the next town where Ada waits for 3 hours"
     other = item.replace("9", "7").replace("120", "450").replace("Ada", "Tom").replace("3 h", "5 h")
