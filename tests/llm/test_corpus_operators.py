@@ -97,6 +97,24 @@ def test_repeated_passages_go_and_clean_texts_stay(spark):
             assert got[i] == t
 
 
+def test_long_repeated_passages_of_short_lines_go(spark):
+    rng = random.Random(6)
+    line = lambda n, end: " ".join(rng.choice(WORDS) + str(rng.randrange(900)) for _ in range(n)) + end
+    passages = ["".join(line(4, ".\n") for _ in range(40)), "".join(line(4, ". ") for _ in range(60)), "".join(f"{k}=f {k % 7}\n" for k in range(100)),
+                "".join("".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(8)) + "。" for _ in range(5)), line(20, ". ") + "One more. And one. "]
+    for passage in passages:
+        own = [line(12, ".\n") for _ in range(4)]
+        texts = [own[0] + passage + own[1], own[2] + passage + own[3], passage]
+        got = {r.doc_id: r.text for r in line_dedup.remove_repeated_passages(table(spark, texts)).collect()}
+        assert got == {0: texts[0], 1: own[2] + own[3], 2: ""}
+
+
+def test_short_lines_that_only_stand_apart_elsewhere_stay(spark):
+    lines = [f"{a} {b}.\n" for a, b in zip(WORDS, reversed(WORDS))]
+    texts = ["".join(lines), "".join(lines[::-1])]
+    assert [r.text for r in line_dedup.remove_repeated_passages(table(spark, texts)).orderBy("doc_id").collect()] == texts
+
+
 def test_shards_hold_every_row_once_in_random_order(spark, tmp_path):
     docs = table(spark, ODD * 10)
     got = sharding.write_shards(spark, docs, str(tmp_path / "shards"), shards=7, bucket_bytes=30_000).collect()
