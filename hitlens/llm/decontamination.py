@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hitlens.llm.columns import let, stage
 
-NUMBER, NAME, UNIT = "\x01", "\x02", "\x03"
+NUMBER, NAME, UNIT, FIRST = "\x01", "\x02", "\x03", "\x04"
 UNITS = ("mm cm m km in ft yd mi mg g kg t lb lbs oz ml cl l s sec min h hr hrs mph kmh kg/m w kw kwh v a hz khz mhz ghz kb mb gb tb "
          "percent meters metres kilometers kilometres miles feet inches grams kilograms pounds ounces liters litres gallons seconds minutes "
          "hours days weeks months years dollars cents euros degrees").split()
@@ -15,19 +15,34 @@ UNITS = ("mm cm m km in ft yd mi mg g kg t lb lbs oz ml cl l s sec min h hr hrs
 BROADCAST_WINDOWS = 500_000
 
 
-def template(text: Column) -> Column:
+def template(text: Column, common: list[str]) -> Column:
     """The tokens of a text in lower case; numbers, names and units begin with the mark of their kind.
 
     A number is a run of digits with inner points and commas, a unit a known unit after a
-    number, a name a capitalised word that does not begin a sentence.
+    number, a name a capitalised word; one that begins a sentence is none if it is among the
+    ``common`` words.
     """
     marked = F.regexp_replace(text, r"(?<![\p{L}\p{N}])(\p{N}[\p{N}.,]*)", f"{NUMBER}$1")
     marked = F.regexp_replace(marked, rf"({NUMBER}[\p{{N}}.,]+ ?)({'|'.join(sorted(UNITS, key=len, reverse=True))})(?![\p{{L}}\p{{N}}])", f"$1 {UNIT}$2")
     marked = F.regexp_replace(marked, r"(?<=[\p{L}\p{N},;] )(\p{Lu}\p{L}*)", f"{NAME}$1")
-    return F.regexp_extract_all(F.lower(marked), F.lit(rf"{NUMBER}[\p{{N}}.,]*\p{{N}}|[{NAME}{UNIT}]?[\p{{L}}\p{{N}}]+"), F.lit(0))
+    marked = F.regexp_replace(marked, rf"(?<![\p{{L}}\p{{N}}{NAME}{UNIT}])(\p{{Lu}}\p{{L}}*)", f"{FIRST}$1")
+    tokens = F.regexp_extract_all(F.lower(marked), F.lit(rf"{NUMBER}[\p{{N}}.,]*\p{{N}}|[{NAME}{UNIT}{FIRST}]?[\p{{L}}\p{{N}}]+"), F.lit(0))
+    word = lambda t: F.substring(t, 2, 1_000_000)
+    return F.transform(tokens, lambda t: F.when(F.startswith(t, F.lit(FIRST)), F.when(word(t).isin(common), word(t)).otherwise(
+        F.concat(F.lit(NAME), word(t)))).otherwise(t))
 
 
-def windows(text: Column, size: int) -> Column:
+def common_words(docs: DataFrame, items: DataFrame) -> list[str]:
+    """Words of the items that both tables (``text``) mostly write in lower case inside sentences."""
+    inner = lambda table: table.select(F.explode(F.array_distinct(F.regexp_extract_all(
+        "text", F.lit(r"(?<=[\p{L}\p{N},;] )\p{L}++"), F.lit(0)))).alias("form")).withColumn("word", F.lower("form"))
+    words = items.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}++"), F.lit(0)))).alias("word")).distinct()
+    lower = F.when(F.col("form") == F.col("word"), 1).otherwise(-1)
+    counted = inner(docs).union(inner(items)).join(F.broadcast(words), "word").groupBy("word").agg(F.sum(lower).alias("lead"))
+    return [r.word for r in counted.where("lead > 0").select("word").collect()]
+
+
+def windows(text: Column, size: int, common: list[str]) -> Column:
     """Hash and slot values of every window of ``size`` template tokens, in order.
 
     A slot counts for the hash by its kind only. ``slots`` is NULL in windows without any.
@@ -39,7 +54,7 @@ def windows(text: Column, size: int) -> Column:
             F.slice(x["h"], 1, F.greatest(F.size(x["h"]) - size + 1, F.lit(0))), lambda h, i: F.struct(
                 F.xxhash64(h, *(F.get(x["h"], i + k) for k in range(1, size))).alias("hash"),
                 F.when(F.size(x["m"]) > 0, F.transform(F.filter(x["m"], lambda m: (m["at"] >= i) & (m["at"] < i + size)), lambda m: m["value"])).alias("slots"))))
-    return let(template(text), over)
+    return let(template(text, common), over)
 
 
 def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -53,12 +68,13 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, id_co
     Items shorter than ``window`` tokens, empty and NULL texts match nothing; repeated rows
     count once. Other columns are ignored.
     """
-    items = benchmark.select(F.col(item_col).alias("item"), windows(F.col(item_text_col), window).alias("w")).where(F.size("w") > 0)
+    common = common_words(docs.select(F.col(text_col).alias("text")), benchmark.select(F.col(item_text_col).alias("text")))
+    items = benchmark.select(F.col(item_col).alias("item"), windows(F.col(item_text_col), window, common).alias("w")).where(F.size("w") > 0)
     items = stage(spark, items.select("item", F.size("w").alias("of"), F.posexplode("w").alias("item_at", "x"))
                   .select("item", "of", "item_at", "x.hash", F.col("x.slots").alias("item_slots")), "benchmark-windows")
     if items.count() <= BROADCAST_WINDOWS:
         items = F.broadcast(items)
-    rows = docs.select(F.col(id_col).alias("id"), F.posexplode(windows(F.col(text_col), window)).alias("at", "x"))
+    rows = docs.select(F.col(id_col).alias("id"), F.posexplode(windows(F.col(text_col), window, common)).alias("at", "x"))
     met = rows.select("id", "at", "x.hash", "x.slots").join(items, "hash")
     # one row per way of laying the item over the document: which windows match, which values meet
     laid = met.groupBy("id", "item", "of", (F.col("at") - F.col("item_at")).alias("shift")).agg(

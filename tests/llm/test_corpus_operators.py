@@ -179,6 +179,14 @@ def test_reworded_benchmark_items(spark):
     assert got == {(0, 1): False, (1, 1): True}
 
 
+def test_benchmark_items_with_other_names_at_sentence_starts(spark):
+    item = "Tom has 5 apples. Tom gives 2 apples to Ann. Ann eats 1 apple. How many apples does Tom have left?"
+    texts = [item.replace("Tom", "Zoe").replace("Ann", "Bob"), "They asked how many apples there are. Nobody knew."]
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    got = decontamination.find_leaks(spark, table(spark, texts), bench).collect()
+    assert [(r.doc_id, r.coverage, r.reworded) for r in got] == [(0, 1.0, True)]
+
+
 def test_byte_bpe_equals_the_tokenizers_library(spark, tokenizer):
     from tokenizers import Tokenizer
 
