@@ -62,8 +62,9 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, id_co
     """Which documents hold which benchmark items.
 
     An item is in a document if at least ``share`` of the windows of its template stand there
-    and its slots are filled consistently: at the place of a value of the item always stands
-    the same value of the document. Returns one row per pair: ``id_col``, ``item_col``,
+    and, where they stand, at least half of the tokens agree: words do, and slots that hold what
+    most often replaces their value of the item. So a value that two slots share by chance may
+    be replaced by two, but a table of numbers does not match any other. Returns one row per pair: ``id_col``, ``item_col``,
     ``coverage`` (0 to 1) and ``reworded`` (whether any slot value differs).
     Items shorter than ``window`` tokens, empty and NULL texts match nothing; repeated rows
     count once. Other columns are ignored.
@@ -78,8 +79,12 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, id_co
     met = rows.select("id", "at", "x.hash", "x.slots").join(items, "hash")
     # one row per way of laying the item over the document: which windows match, which values meet
     laid = met.groupBy("id", "item", "of", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.collect_set("item_at").alias("hit"), F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("pairs"))
-    steady = F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["item_slots"])))
+        F.collect_set("item_at").alias("hit"), F.collect_set(F.when(F.size("slots") > 0, F.struct("item_at", F.arrays_zip("item_slots", "slots").alias("pairs")))).alias("filled"))
+    laid = laid.withColumn("all_pairs", F.flatten(F.transform("filled", lambda f: f["pairs"]))).withColumn("pairs", F.array_distinct("all_pairs"))
+    values = F.array_distinct(F.transform("pairs", lambda p: p["item_slots"]))
+    times = F.transform("pairs", lambda p: F.struct(p["item_slots"].alias("value"), F.size(F.filter("all_pairs", lambda q: q == p)).alias("n")))
+    agreeing = let(times, lambda t: F.aggregate(values, F.lit(0), lambda n, v: n + F.array_max(F.transform(F.filter(t, lambda x: x["value"] == v), lambda x: x["n"]))))
+    steady = (F.size("pairs") == F.size(values)) | ((F.size("all_pairs") - agreeing) * 2 <= F.size("hit") * window)
     return (laid.where(steady).groupBy("id", "item", "of")
             .agg(F.size(F.array_distinct(F.flatten(F.collect_list("hit")))).alias("hits"),
                  F.max(F.exists("pairs", lambda p: p["item_slots"] != p["slots"])).alias("reworded"))

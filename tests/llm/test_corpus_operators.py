@@ -187,6 +187,14 @@ def test_benchmark_items_with_other_names_at_sentence_starts(spark):
     assert [(r.doc_id, r.coverage, r.reworded) for r in got] == [(0, 1.0, True)]
 
 
+def test_benchmark_items_whose_equal_numbers_become_different_ones(spark):
+    item = "a robe takes 2 bolts of blue fiber and 2 bolts of white fiber in total"
+    texts = [item.replace("2", "4", 1).replace("2", "7"), item.replace("2", "7", 1), "5 8 3 9 1 7 4 6 2 0 5 3"]
+    bench = spark.createDataFrame([(1, item), (2, "1 1 1 1 1 1 1 1 1 1 1 1")], "item_id long, text string")
+    got = decontamination.find_leaks(spark, table(spark, texts), bench).collect()
+    assert sorted((r.doc_id, r.item_id, r.coverage) for r in got) == [(0, 1, 1.0), (1, 1, 1.0)]
+
+
 def test_byte_bpe_equals_the_tokenizers_library(spark, tokenizer):
     from tokenizers import Tokenizer
 
