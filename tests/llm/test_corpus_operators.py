@@ -232,6 +232,14 @@ def test_severity_on_held_out_documents(spark):
     assert toxicity.score_severity(docs, harmless).where("toxic").count() == 0
 
 
+def test_severity_learns_rare_terms_from_9000_labelled_documents(spark):
+    # made-up insults stand for toxic language; each stands in four documents only
+    docs = table(spark, [f"alder birch {'zq' + WORDS[i % 19] if i < 76 else 'cedar'}" for i in range(9000)])
+    labels = docs.select("doc_id", (F.col("doc_id") < 76).cast("int").alias("toxic"))
+    terms = toxicity.fit_severity(docs, labels, steps=1).terms
+    assert len(terms) and list(terms) == list(toxicity.fit_severity(docs, labels, rows=1_000_000, steps=1).terms)
+
+
 def test_languages_on_held_out_documents(spark):
     rng = random.Random(4)
     spell = {"aa": "lamina", "bb": "gothkr", "cc": "sepudy"}
