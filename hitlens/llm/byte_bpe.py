@@ -6,24 +6,18 @@ import heapq
 import json
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from hitlens.llm.arrays import text_blocks
+from hitlens.llm.tokens import BLOCK, TokenBytes, WordMemory, byte_letters, id_lists, list_blocks
 
 #: How byte-level vocabularies split text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Encoded pieces that a task remembers before it starts afresh, and bytes of text encoded at a time.
-MEMORY, BLOCK_CHARS = 400_000, 4_000_000
-
-
-def byte_letters() -> dict[str, int]:
-    """The letters that stand for bytes in the vocabulary: printable Latin-1 for itself, the others from U+0100 on."""
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
 class Vocabulary:
@@ -46,9 +40,9 @@ class Vocabulary:
         for rank, pair in enumerate(spec["model"]["merges"]):
             a, b = pair if isinstance(pair, list) else pair.split(" ")
             self.merges[ids[a], ids[b]] = rank, ids[a + b]
-        self.lengths = np.array([len(t) for t in texts], np.int64)
-        self.starts = np.cumsum(self.lengths) - self.lengths
-        self.bytes = np.frombuffer(b"".join(texts), np.uint8)
+        self.tokens = TokenBytes(texts)
+        self.split = regex.compile(SPLIT).findall
+        self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split if self.special else None
 
     def encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all pieces end to end, and their number per piece.
@@ -57,11 +51,11 @@ class Vocabulary:
         pair of lowest rank is merged everywhere at once, from left to right; this moves only
         the entries of the pairs beside it. -1 marks ends of pieces, -2 tokens merged away.
         """
-        raw = [p.encode() for p in pieces]
-        token = [-1]
-        for p in raw:
-            token += map(self.byte_ids.__getitem__, p)
+        token, ends = [-1], [1]
+        for p in pieces:
+            token += [self.special[p]] if p in self.special else map(self.byte_ids.__getitem__, p.encode())
             token.append(-1)
+            ends.append(len(token))
         after, before = list(range(1, len(token) + 1)), list(range(-1, len(token) - 1))
         places, merges = defaultdict(list), self.merges
         for i, pair in enumerate(zip(token, token[1:])):
@@ -85,44 +79,45 @@ class Vocabulary:
                             heapq.heappush(active, (merges[new][0], new))
                         places[new].append(at)
         token = np.array(token, np.int32)
-        ends = np.cumsum([0, *(len(p) + 1 for p in raw)])
-        kept = np.cumsum(token >= 0)[ends]
+        kept = np.cumsum(token >= 0)[np.array(ends) - 1]
         return token[token >= 0], np.diff(kept)
 
 
-class PartitionEncoder:
-    """Encodes the texts of one partition, each distinct piece once."""
-
-    def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary = vocabulary
-        self.split = regex.compile(SPLIT).findall
-        self.cut = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")").split if vocabulary.special else None
-        self.forget()
-
-    def forget(self) -> None:
-        special = self.vocabulary.special
-        self.known = {token: n for n, token in enumerate(special)}
-        self.ids, self.counts = np.fromiter(special.values(), np.int32), np.ones(len(special), np.int64)
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of all texts end to end, and their number per text."""
-        if len(self.known) > MEMORY:
-            self.forget()
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all words end to end, and their number per word. Strings of special tokens become these tokens."""
         pieces, ends = [], [0]
-        for text in texts:
-            for part in self.cut(text) if self.cut and "<" in text else (text,):
-                pieces += [part] if part in self.vocabulary.special else self.split(part)
+        for word in words:
+            for part in self.cut(word) if self.cut and "<" in word else (word,):
+                pieces += [part] if part in self.special else self.split(part)
             ends.append(len(pieces))
-        new = list({p for p in pieces if p not in self.known})
-        if new:
-            ids, counts = self.vocabulary.encode_pieces(new)
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            self.ids, self.counts = np.concatenate([self.ids, ids]), np.concatenate([self.counts, counts])
-        which = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
-        sizes = self.counts[which]
-        total = np.concatenate([[0], np.cumsum(sizes)])
-        starts = (np.cumsum(self.counts) - self.counts)[which]
-        return self.ids[np.repeat(starts - total[:-1], sizes) + np.arange(total[-1])], np.diff(total[ends])
+        ids, counts = self.encode_pieces(pieces)
+        return ids, np.diff(np.concatenate([[0], np.cumsum(counts)])[ends])
+
+
+@lru_cache(maxsize=2)
+def vocabulary(tokenizer: str) -> Vocabulary:
+    """The vocabulary of a tokenizer file; a worker builds it once."""
+    return Vocabulary(tokenizer)
+
+
+def encode_batches(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
+    """``id`` and ``ids`` for batches of an id and a text."""
+    memory = WordMemory(vocabulary(tokenizer).encode_words)
+    for batch in batches:
+        for row, _, offsets in text_blocks(batch.column(1), BLOCK):
+            texts = batch.column(1).slice(row, len(offsets) - 1)
+            yield pa.record_batch([batch.column(0).slice(row, len(texts)), id_lists(*memory.encode(texts.fill_null("").to_pylist()))], ["id", "ids"])
+
+
+def decode_batches(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
+    """``id``, ``ids`` and ``text`` for batches of an id and token ids."""
+    tokens = vocabulary(tokenizer).tokens
+    for batch in batches:
+        for row, ids, bounds in list_blocks(batch.column(1)):
+            data, ends = tokens.join(ids)
+            ends, data = ends[bounds].tolist(), data.tobytes()
+            texts = [data[a:b].decode("utf-8", "replace") for a, b in zip(ends, ends[1:])]
+            yield pa.record_batch([*batch.slice(row, len(texts)).columns, pa.array(texts, pa.string())], ["id", "ids", "text"])
 
 
 def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -132,24 +127,8 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
     ids are those that library gives without adding special tokens. Strings of special tokens
     inside a text become these tokens. NULL and empty texts have no ids. Rows may repeat.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PartitionEncoder(Vocabulary(tokenizer))
-        for batch in batches:
-            start, size, block = 0, 0, []
-            texts = batch.column(1)
-            for row in range(len(texts) + 1):
-                if row == len(texts) or size > BLOCK_CHARS:
-                    ids, counts = encoder.encode(block)
-                    offsets = np.cumsum([0, *counts], dtype=np.int32)
-                    yield pa.record_batch([batch.column(0).slice(start, len(block)),
-                                           pa.ListArray.from_arrays(offsets, pa.array(ids))], ["id", "ids"])
-                    start, size, block = row, 0, []
-                if row < len(texts):
-                    block.append(texts[row].as_py() or "")
-                    size += len(block[-1])
-
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {kind}, ids array<int>")
+    return docs.select(id_col, text_col).mapInArrow(lambda b: encode_batches(b, tokenizer), f"`{id_col}` {kind}, ids array<int>")
 
 
 def decode(encoded: DataFrame, tokenizer: str, id_col: str = "doc_id") -> DataFrame:
@@ -158,24 +137,12 @@ def decode(encoded: DataFrame, tokenizer: str, id_col: str = "doc_id") -> DataFr
     Special tokens give their strings. Bytes that are not UTF-8, as in cut-off id lists,
     become replacement characters. NULL ids give an empty text.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(tokenizer)
-        for batch in batches:
-            lists = batch.column(1)
-            for start in range(0, max(len(lists), 1), 500):
-                part = lists.slice(start, 500)
-                ids = part.flatten().to_numpy(zero_copy_only=False)
-                sizes = vocabulary.lengths[ids]
-                total = np.concatenate([[0], np.cumsum(sizes)])
-                data = vocabulary.bytes[np.repeat(vocabulary.starts[ids] - total[:-1], sizes) + np.arange(total[-1])].tobytes()
-                ends = total[np.concatenate([[0], np.cumsum(pa.compute.list_value_length(part).fill_null(0).to_numpy())])].tolist()
-                texts = [data[a:b].decode("utf-8", "replace") for a, b in zip(ends, ends[1:])]
-                yield pa.record_batch([batch.column(0).slice(start, 500), part, pa.array(texts, pa.string())], ["id", "ids", "text"])
-
     kind = encoded.schema[id_col].dataType.simpleString()
-    return encoded.select(id_col, "ids").mapInArrow(run, f"`{id_col}` {kind}, ids array<int>, text string")
+    return encoded.select(id_col, "ids").mapInArrow(lambda b: decode_batches(b, tokenizer), f"`{id_col}` {kind}, ids array<int>, text string")
 
 
 def round_trip(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Encode and decode every text: ``id_col``, ``ids`` and the decoded ``text``."""
-    return decode(encode(docs, tokenizer, id_col, text_col), tokenizer, id_col)
+    """Encode and decode every text in one pass: ``id_col``, ``ids`` and the decoded ``text``."""
+    kind = docs.schema[id_col].dataType.simpleString()
+    return docs.select(id_col, text_col).mapInArrow(lambda b: decode_batches(encode_batches(b, tokenizer), tokenizer),
+                                                    f"`{id_col}` {kind}, ids array<int>, text string")

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitlens.llm import (byte_bpe, decontamination, exact_dedup, language_id, license_scan, line_dedup, minhash_dedup, sharding,
-                         toxicity)
+from hitlens.llm import (byte_bpe, decontamination, exact_dedup, language_id, license_scan, line_dedup, minhash_dedup, rank_bpe,
+                         sharding, toxicity)
 from hitlens.sources.tables import read_table
 
 
@@ -56,6 +56,13 @@ def bpe_report(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.sha2("text", 256).alias("decoded_sha256"))
 
 
+def rank_bpe_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts and digests of all documents under the vocabulary for many languages."""
+    done = rank_bpe.round_trip(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    return done.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(joined(F.col("ids")), 256).alias("ids_sha256"),
+                       F.sha2("data", 256).alias("decoded_sha256"))
+
+
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices of every document: base phrases, all labels and the surest detection."""
     found = license_scan.scan_licenses(read_table(spark, data_dir, "documents"))
