@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitlens.llm import (byte_bpe, decontamination, exact_dedup, language_id, license_scan, line_dedup, minhash_dedup, rank_bpe,
-                         sharding, toxicity)
+from hitlens.llm import (alignment, byte_bpe, decontamination, exact_dedup, filter_audit, language_id, license_scan,
+                         line_dedup, minhash_dedup, rank_bpe, sharding, toxicity)
 from hitlens.sources.tables import read_table
 
 
@@ -63,6 +63,23 @@ def rank_bpe_report(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.sha2("data", 256).alias("decoded_sha256"))
 
 
+def filter_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, in all their orders."""
+    return filter_audit.audit_filters(spark, read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def alignment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common their pairs are."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        aligned = alignment.align_tokens(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), f.read())
+    listed = F.array_join(F.transform("groups", lambda g: F.concat(joined(g["a"]), F.lit("|"), joined(g["b"]))), ";")
+    digest = F.when(F.size("groups") > 0, F.sha2(listed, 256)).otherwise("")
+    times = F.aggregate("links", F.lit(0).cast("long"), lambda n, link: n + link["times"])
+    rows = aligned.select("doc_id", "n_a", "n_b", F.size("groups").cast("long").alias("n_groups"), times.alias("n_links"),
+                          digest.alias("groups_sha256"), "links")
+    return alignment.score_alignment(spark, rows).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices of every document: base phrases, all labels and the surest detection."""
     found = license_scan.scan_licenses(read_table(spark, data_dir, "documents"))
