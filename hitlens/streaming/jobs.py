@@ -5,9 +5,8 @@ in a checkpoint folder, and writes idempotently, so stopping and restarting
 at any point neither loses nor duplicates rows:
 
 * native file sinks are exactly-once with their checkpoint;
-* ``foreachBatch`` sinks append only keys not yet stored, and per-batch
-  state is written as a snapshot named by the batch id, so a replayed batch
-  reads the same previous state and rewrites the same snapshot.
+* ``foreachBatch`` sinks append only keys not yet stored, so a replayed batch
+  adds nothing.
 """
 
 from __future__ import annotations
@@ -15,8 +14,7 @@ from __future__ import annotations
 import os
 from typing import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitlens.operators import ingest as I
@@ -24,8 +22,7 @@ from hitlens.operators.maintenance import ROLLUP_KEYS, rollup_aggregates
 from hitlens.operators.properties import latest_visitor_properties
 from hitlens.sources.sinks import append_new, read_stored, with_month
 from hitlens.streaming import schemas
-
-TOKEN_SECONDS = 1800
+from hitlens.streaming.visits import SIDE_SECONDS, visits_of
 
 
 def read_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
@@ -63,31 +60,53 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-# ------------------------------------------------------------ active visitors
+# ------------------------------------------------------------- event time
+
+MARK = "time-mark"
+
 
-def stream_active_visitors(spark: SparkSession, source: str, sink: str, checkpoint: str, lateness: str = "10 minutes",
-                           available_now: bool = True):
-    """Keep distinct (website, visitor, second) rows current; rows later than ``lateness`` are dropped.
+def timed_events(spark: SparkSession, source: str, marks: str, lateness: str, files_per_batch: int = 1) -> DataFrame:
+    """Events in file order with a watermark ``lateness`` behind the latest time seen.
 
-    The de-duplication state is bounded by the watermark; the live count is a
-    small query over the sink (:func:`active_visitors_from`).
+    ``marks`` is a folder of this stream's own; rows in it (:func:`move_time_on`) only move the
+    stream's time on, as when a source falls silent.
     """
-    ev = read_stream(spark, source, schemas.EVENTS).select("website_id", "session_id", "created_at")
-    seen = ev.withWatermark("created_at", lateness).dropDuplicates(["website_id", "session_id", "created_at"])
-    writer = (seen.withColumn("day", F.to_date("created_at")).writeStream.format("parquet")
-              .option("path", sink).partitionBy("day").outputMode("append"))
-    return _run(writer, checkpoint, available_now)
+    if not _exists(spark, marks):
+        spark.createDataFrame([], schemas.EVENTS).write.parquet(marks)
+    both = read_stream(spark, source, schemas.EVENTS, files_per_batch).unionByName(spark.readStream.schema(schemas.EVENTS).parquet(marks))
+    # the condition names the event time, or Spark would drop the mark before the watermark has seen it
+    return both.withWatermark("created_at", lateness).where(~F.col("event_id").eqNullSafe(F.lit(MARK)) | F.col("created_at").isNull())
+
 
+def move_time_on(events: DataFrame, marks: str, lateness: str) -> None:
+    """Tell a stream that has read ``events`` that no more will come: its next run closes all that is open."""
+    events.select(F.lit(MARK).alias("event_id"), F.expr(f"max(created_at) + interval {lateness} + interval 1 day").alias("created_at")).write.mode(
+        "append").parquet(marks)
 
-def active_visitors_from(sink: DataFrame, now, minutes: int = 5) -> DataFrame:
-    from hitlens.operators.realtime import active_visitors
 
-    return active_visitors(sink, now, minutes)
+# ------------------------------------------------------------ active visitors
+
+def stream_active_visitors(spark: SparkSession, source: str, marks: str, sink: str, checkpoint: str, lateness: str = "10 minutes",
+                           minutes: int = 5, every_seconds: int = 60, moment_us: int = 0, available_now: bool = True, files_per_batch: int = 1):
+    """Distinct visitors of each website in the ``minutes`` up to every moment, appended once a moment is past lateness.
+
+    Moments lie ``every_seconds`` apart, counted from ``moment_us`` (microseconds since 1970). Two
+    aggregates in a row: visitors of a sliding window, then their number per website. The state
+    holds each visitor once per open window; later rows are dropped.
+    """
+    span, step = minutes * 60_000_000, every_seconds * 1_000_000
+    # both ends of the range count, so a window is one microsecond longer
+    window = F.window("created_at", f"{span + 1} microseconds", f"{step} microseconds", f"{(moment_us - span) % step} microseconds")
+    seen = timed_events(spark, source, marks, lateness, files_per_batch).groupBy(window.alias("window"), "website_id", "session_id").agg(F.count("*").alias("rows"))
+    counts = seen.groupBy("window", "website_id").agg(F.count("session_id").alias("visitors"))
+    moment = F.timestamp_micros(F.unix_micros(F.col("window.end")) - 1)
+    writer = counts.select(moment.alias("moment"), "website_id", "visitors").writeStream.format("parquet").option("path", sink).outputMode("append")
+    return _run(writer, checkpoint, available_now)
 
 
 # ------------------------------------------------------------------- rollup
 
-def stream_rollup(spark: SparkSession, source: str, table: str, checkpoint: str, lateness: str = "3 days",
+def stream_rollup(spark: SparkSession, source: str, marks: str, table: str, checkpoint: str, lateness: str = "3 days",
                   available_now: bool = True, files_per_batch: int = 1):
     """Append each closed visit-hour of the rollup once the watermark passes the hour's end.
 
@@ -95,8 +114,7 @@ def stream_rollup(spark: SparkSession, source: str, table: str, checkpoint: str,
     key, so a replayed batch adds nothing and the table stays a plain
     month-partitioned Parquet dataset that batch jobs can also append to.
     """
-    ev = read_stream(spark, source, schemas.EVENTS, files_per_batch)
-    rows = ev.withWatermark("created_at", lateness).dropDuplicates(["event_id", "created_at"])
+    rows = timed_events(spark, source, marks, lateness, files_per_batch).dropDuplicates(["event_id", "created_at"])
     for k in ROLLUP_KEYS:
         if k != "event_type":
             rows = rows.withColumn(k, F.coalesce(F.col(k), F.lit("")))
@@ -108,134 +126,28 @@ def stream_rollup(spark: SparkSession, source: str, table: str, checkpoint: str,
     return _run(writer, checkpoint, available_now)
 
 
-def close_remaining_hours(spark: SparkSession, source: str, table: str) -> None:
-    """End of input: roll up the hours the stream has not closed yet, from the source files."""
-    from hitlens.operators.maintenance import hourly_rollup
-
-    src = spark.read.schema(schemas.EVENTS).parquet(source)
-    append_new(with_month(hourly_rollup(src), "hour"), table, [*ROLLUP_KEYS, "hour"])
-
-
 # ------------------------------------------------------------------- visits
 
-def _fold(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Token visits of one visitor's final rows, continuing from its open visit."""
-    pdf = pdf.sort_values(["created_at", "event_id"])
-    t0 = pdf["open_start"].iloc[0]
-    t0 = None if pd.isna(t0) else t0
-    starts = []
-    for t in pdf["created_at"]:
-        if t0 is None or (t - t0).total_seconds() > TOKEN_SECONDS:
-            t0 = t
-        starts.append(t0)
-    return pd.DataFrame({"website_id": pdf["website_id"].values, "session_id": pdf["session_id"].values,
-                         "event_id": pdf["event_id"].values, "visit_start": starts})
-
-
-FOLD_SCHEMA = "website_id string, session_id string, event_id string, visit_start timestamp"
-
-
-class VisitStream:
-    """Token-mode visits assigned continuously, with per-visitor state and a late-row side output.
+def stream_visits(spark: SparkSession, source: str, marks: str, out_dir: str, checkpoint: str, lateness_s: int,
+                  available_now: bool = True, files_per_batch: int = 1):
+    """Assign token visits continuously: to ``out_dir``/visits, and rows beyond the lateness to ``out_dir``/late.
 
-    Rows wait in state until the event-time watermark (the latest time seen
-    minus ``lateness_s``) passes them, so each visitor's rows are folded in
-    time order; a visit issued at t0 takes rows up to t0 + 1800 s.  Rows
-    older than the watermark when they arrive go to the ``late`` table.  The
-    open visit of a visitor is released once the watermark is more than
-    1800 s past its start and nothing is buffered.
+    A visitor's rows are assigned in time order once no earlier one can come. Copies of a row
+    count once, late copies of an assigned row included.
     """
+    out = out_dir.rstrip("/")
 
-    def __init__(self, base: str, lateness_s: int):
-        self.base = base.rstrip("/")
-        self.lateness_s = lateness_s
-        self.output = f"{self.base}/visits"
-        self.late = f"{self.base}/late"
-
-    def _snap(self, batch_id: int, part: str) -> str:
-        return f"{self.base}/state/{batch_id:012d}/{part}"
-
-    def _previous(self, spark: SparkSession, batch_id: int):
-        root = f"{self.base}/state"
-        prior = [b for b in self._batches(spark, root) if b < batch_id]
-        if not prior:
-            return None
-        b = max(prior)
-        return (spark.read.parquet(self._snap(b, "rows")), spark.read.parquet(self._snap(b, "open")),
-                spark.read.parquet(self._snap(b, "meta")).first()["max_seen"])
-
-    @staticmethod
-    def _batches(spark: SparkSession, root: str) -> list[int]:
-        jvm = spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(root)
-        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(p):
-            return []
-        out = []
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if name.isdigit() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "meta/_SUCCESS")):
-                out.append(int(name))
-        return out
-
-    def process(self, batch: DataFrame, batch_id: int, final: bool = False) -> None:
-        spark = batch.sparkSession
-        rows = batch.select("website_id", "session_id", "event_id", "created_at").dropDuplicates(["event_id"])
-        prev = self._previous(spark, batch_id)
-        empty_rows = spark.createDataFrame([], "website_id string, session_id string, event_id string, created_at timestamp")
-        buffered, open_visits, max_seen = (prev if prev else
-                                           (empty_rows, spark.createDataFrame([], "website_id string, session_id string, open_start timestamp"), None))
-        wm_prev = None if max_seen is None else max_seen.timestamp() - self.lateness_s
-        if wm_prev is not None:
-            is_late = F.col("created_at").cast("long") < F.lit(int(wm_prev))
-            late = rows.where(is_late)
-            emitted = read_stored(spark, self.output)
-            if emitted is not None:
-                late = late.join(emitted.select("event_id"), "event_id", "left_anti")
-            append_new(with_month(late), self.late, ["event_id"])
-            rows = rows.where(~is_late)
-        batch_max = rows.agg(F.max("created_at")).first()[0]
-        new_max = max([t for t in (max_seen, batch_max) if t is not None], default=None)
-        pool = buffered.unionByName(rows).dropDuplicates(["event_id"])
-        if final:
-            ready, keep = pool, pool.where(F.lit(False))
-        elif new_max is None:
-            ready, keep = pool.where(F.lit(False)), pool
-        else:
-            wm = F.lit(int(new_max.timestamp() - self.lateness_s))
-            ready, keep = pool.where(F.col("created_at").cast("long") <= wm), pool.where(F.col("created_at").cast("long") > wm)
-        folded = (ready.join(open_visits, ["website_id", "session_id"], "left")
-                  .groupBy("website_id", "session_id").applyInPandas(_fold, FOLD_SCHEMA))
-        folded = folded.cache()
-        append_new(with_month(folded, "visit_start"), self.output, ["event_id"])
-        latest = folded.groupBy("website_id", "session_id").agg(F.max("visit_start").alias("open_start"))
-        merged = (open_visits.join(latest, ["website_id", "session_id"], "full")
-                  .select("website_id", "session_id", F.coalesce(latest["open_start"], open_visits["open_start"]).alias("open_start")))
-        if new_max is not None and not final:
-            horizon = int(new_max.timestamp() - self.lateness_s - TOKEN_SECONDS)
-            waiting = keep.select("website_id", "session_id").distinct()
-            merged = (merged.where(F.col("open_start").cast("long") >= horizon)
-                      .unionByName(merged.join(waiting, ["website_id", "session_id"], "left_semi")).distinct())
-        keep.write.mode("overwrite").parquet(self._snap(batch_id, "rows"))
-        merged.write.mode("overwrite").parquet(self._snap(batch_id, "open"))
-        spark.createDataFrame([(new_max,)], "max_seen timestamp").write.mode("overwrite").parquet(self._snap(batch_id, "meta"))
-        folded.unpersist()
-
-
-def stream_visits(spark: SparkSession, source: str, base: str, checkpoint: str, lateness_s: int,
-                  available_now: bool = True, files_per_batch: int = 1):
-    """Run the visit stream; outputs go to ``base``/visits and late rows to ``base``/late."""
-    job = VisitStream(base, lateness_s)
-    ev = read_stream(spark, source, schemas.EVENTS, files_per_batch)
-    writer = ev.writeStream.foreachBatch(lambda df, bid: job.process(df, bid))
-    return _run(writer, checkpoint, available_now), job
-
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        append_new(with_month(batch.where("visit_start is not null"), "visit_start").drop("created_at"), f"{out}/visits", ["event_id"], time_col=None)
+        late, assigned = batch.where("visit_start is null").drop("visit_start"), read_stored(batch.sparkSession, f"{out}/visits")
+        if assigned is not None:
+            late = late.join(assigned.select("event_id"), "event_id", "left_anti")
+        append_new(with_month(late), f"{out}/late", ["event_id"])
+        batch.unpersist()
 
-def finish_visits(spark: SparkSession, job: VisitStream) -> None:
-    """End of input: fold every buffered row (the watermark is treated as infinite)."""
-    batches = job._batches(spark, f"{job.base}/state")
-    empty = spark.createDataFrame([], "website_id string, session_id string, event_id string, created_at timestamp")
-    job.process(empty, (max(batches) + 1) if batches else 0, final=True)
+    events = timed_events(spark, source, marks, f"{lateness_s + SIDE_SECONDS} seconds", files_per_batch)
+    return _run(visits_of(events).writeStream.outputMode("append").foreachBatch(store), checkpoint, available_now)
 
 
 # -------------------------------------------------------- visitor properties
@@ -243,7 +155,7 @@ def finish_visits(spark: SparkSession, job: VisitStream) -> None:
 BUCKETS = 64
 
 
-def _bucket() -> F.Column:
+def _bucket() -> Column:
     return F.pmod(F.xxhash64("website_id", "session_id", "data_key"), F.lit(BUCKETS)).cast("int")
 
 
@@ -305,14 +217,7 @@ def stream_ingest_hits(spark: SparkSession, source: str, out_dir: str, checkpoin
 
 # ------------------------------------------------------------ live minute counts
 
-def minute_counts(events: DataFrame) -> DataFrame:
-    """Batch twin of the live counts: page views and distinct visitors per website and UTC minute."""
-    rows = events.dropDuplicates(["event_id"]).where(~F.col("event_type").isin(2, 5))
-    return rows.groupBy("website_id", F.date_trunc("minute", "created_at").alias("minute")).agg(
-        F.count(F.lit(1)).alias("views"), F.count_distinct("session_id").alias("visitors"))
-
-
-def stream_minute_counts(spark: SparkSession, source: str, table: str, checkpoint: str, lateness: str = "10 minutes",
+def stream_minute_counts(spark: SparkSession, source: str, marks: str, table: str, checkpoint: str, lateness: str = "10 minutes",
                          available_now: bool = True, files_per_batch: int = 1):
     """Page views and distinct visitors per website and minute, appended as each minute closes.
 
@@ -320,8 +225,7 @@ def stream_minute_counts(spark: SparkSession, source: str, table: str, checkpoin
     window counts views and collects the minute's visitors (state bounded by
     one minute of one website); closed minutes are appended idempotently.
     """
-    ev = read_stream(spark, source, schemas.EVENTS, files_per_batch)
-    rows = (ev.withWatermark("created_at", lateness).dropDuplicates(["event_id", "created_at"])
+    rows = (timed_events(spark, source, marks, lateness, files_per_batch).dropDuplicates(["event_id", "created_at"])
             .where(~F.col("event_type").isin(2, 5)))
     agg = rows.groupBy("website_id", F.window("created_at", "1 minute").alias("_w")).agg(
         F.count(F.lit(1)).alias("views"), F.size(F.collect_set("session_id")).alias("visitors"))
@@ -330,9 +234,3 @@ def stream_minute_counts(spark: SparkSession, source: str, table: str, checkpoin
     writer = out.writeStream.outputMode("append").foreachBatch(
         lambda df, bid: append_new(with_month(df, "minute"), table, ["website_id", "minute"]))
     return _run(writer, checkpoint, available_now)
-
-
-def close_remaining_minutes(spark: SparkSession, source: str, table: str) -> None:
-    """End of input: count the minutes the stream has not closed yet, from the source files."""
-    src = spark.read.schema(schemas.EVENTS).parquet(source)
-    append_new(with_month(minute_counts(src), "minute"), table, ["website_id", "minute"])

@@ -15,6 +15,7 @@ from hitlens.operators.properties import latest_visitor_properties
 from hitlens.operators.visits import assign_visits
 from hitlens.plans import streams as P
 from hitlens.streaming import jobs as J
+from rows import T0, event, events_df
 
 
 def _split(spark, df, folder, parts):
@@ -50,15 +51,38 @@ def test_stream_visits_restart_equals_batch(spark, sf_dir):
     work = tempfile.mkdtemp(prefix="run-")
     parts = _split(spark, ev, f"{work}/parts", 4)
     landing = f"{work}/landing"
+
+    def stream():
+        J.stream_visits(spark, landing, f"{work}/marks", f"{work}/out", f"{work}/ck", P.EVENT_LATENESS_S)
+
     _land(parts[:2], landing)
-    _, job = J.stream_visits(spark, landing, f"{work}/out", f"{work}/ck", P.EVENT_LATENESS_S)
+    stream()
     _land(parts[2:], landing)
-    _, job = J.stream_visits(spark, landing, f"{work}/out", f"{work}/ck", P.EVENT_LATENESS_S)
-    J.finish_visits(spark, job)
-    got = spark.read.parquet(job.output).select("event_id", "session_id", "visit_start")
+    P.run_to_the_end(ev, f"{work}/marks", stream)
+    got = spark.read.parquet(f"{work}/out/visits").select("event_id", "session_id", "visit_start")
     assert spark_rows(got) == spark_rows(assign_visits(ev, "token"))
 
 
+def test_late_rows_are_set_aside_and_visits_close_on_time(spark):
+    """One hour of lateness: in the second file one row is in time, one is too late and one repeats a stored row."""
+    work = tempfile.mkdtemp(prefix="run-")
+    first = events_df(spark, [event(eid="a", minute=0), event(eid="c", minute=25), event(eid="far", session="v2", minute=300)])
+    second = events_df(spark, [event(eid="d", minute=290), event(eid="e", minute=280), event(eid="late", minute=10), event(eid="a", minute=0)])
+    landing = f"{work}/landing"
+    for number, rows in enumerate((first, second), 1):
+        rows.coalesce(1).write.parquet(f"{work}/part-{number}")
+        _land([f"{work}/part-{number}"], landing)
+        J.stream_visits(spark, landing, f"{work}/marks", f"{work}/out", f"{work}/ck", 3600)
+    # the watermark stands at minute 240: the visit of minute 0 is over, later rows still wait
+    visits = {r["event_id"]: (r["visit_start"] - T0).total_seconds() / 60 for r in spark.read.parquet(f"{work}/out/visits").collect()}
+    assert visits == {"a": 0, "c": 0}
+    assert [r["event_id"] for r in spark.read.parquet(f"{work}/out/late").collect()] == ["late"]
+    J.move_time_on(first, f"{work}/marks", "1 hour")
+    J.stream_visits(spark, landing, f"{work}/marks", f"{work}/out", f"{work}/ck", 3600)
+    visits = {r["event_id"]: (r["visit_start"] - T0).total_seconds() / 60 for r in spark.read.parquet(f"{work}/out/visits").collect()}
+    assert visits == {"a": 0, "c": 0, "e": 280, "d": 280, "far": 300}
+
+
 def test_stream_rollup_equals_batch(spark, sf_dir, duck):
     assert_same(P.run_stream_rollup(spark, sf_dir), duck, P.STREAM_ROLLUP_SQL)
 
@@ -68,11 +92,14 @@ def test_stream_rollup_restart(spark, sf_dir):
     work = tempfile.mkdtemp(prefix="run-")
     parts = _split(spark, ev, f"{work}/parts", 3)
     landing = f"{work}/landing"
+
+    def stream():
+        J.stream_rollup(spark, landing, f"{work}/marks", f"{work}/rollup", f"{work}/ck", P.EVENT_LATENESS)
+
     _land(parts[:1], landing)
-    J.stream_rollup(spark, landing, f"{work}/rollup", f"{work}/ck", P.EVENT_LATENESS)
+    stream()
     _land(parts[1:], landing)
-    J.stream_rollup(spark, landing, f"{work}/rollup", f"{work}/ck", P.EVENT_LATENESS)
-    J.close_remaining_hours(spark, landing, f"{work}/rollup")
+    P.run_to_the_end(ev, f"{work}/marks", stream)
     cols = ["website_id", "session_id", "visit_id", "event_type", "hour", "views", "entry_url", "exit_url"]
     got = spark.read.parquet(f"{work}/rollup").select(*cols)
     assert spark_rows(got) == spark_rows(hourly_rollup(ev).select(*cols))
