@@ -21,6 +21,17 @@ def decode(text: Column) -> Column:
     return F.when(plain.isNull() | damaged, text).otherwise(plain)
 
 
+#: Escapes of characters that part a URL (; / ? : @ & = + $ , #). Decoded, they would change what a path means.
+PARTING = r"(?i)%(3B|2F|3F|3A|40|26|3D|2B|24|2C|23)"
+
+
+def decode_path(text: Column) -> Column:
+    """As :func:`decode`, but escapes of characters that part a URL stay."""
+    kept = F.regexp_replace(text, PARTING, "%25$1")
+    plain = decode(kept)
+    return F.when(plain == kept, text).otherwise(plain)
+
+
 def resolve_dots(path: Column) -> Column:
     """The path without its ``.`` and ``..`` steps."""
     def step(done: Column, part: Column) -> Column:

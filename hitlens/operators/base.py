@@ -35,12 +35,6 @@ def effective_filters(q: Query):
     return tuple(q.filters), q.match
 
 
-def filter_flag(q: Query) -> Column:
-    """Boolean column: whether a scoped row passes the query's dimension filters."""
-    filters, match = effective_filters(q)
-    return filters_condition(filters, match) if filters else F.lit(True)
-
-
 def audience_rows(rows: DataFrame, events: DataFrame, q: Query, props: DataFrame | None = None,
                   visitor_props: DataFrame | None = None) -> DataFrame:
     """Apply the visitor- and visit-level audiences of a query (semi-joins)."""
@@ -102,6 +96,11 @@ def overview_measures(rows: DataFrame, keys: Sequence[str] = (), time_col: str =
     return measures_from_visits(per_visit(rows, keys, time_col), keys)
 
 
+def broadcast_if_small(df: DataFrame, rows: int = 100_000) -> DataFrame:
+    """``df``, to be sent to every executor if it has at most ``rows`` rows; a larger one joins by a shuffle."""
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
 def top(df: DataFrame, order: Iterable[Column], limit: int | None = None, offset: int = 0) -> DataFrame:
     """Rows in a total order with offset and limit (planned as a top-k, not a full sort)."""
     out = df.orderBy(*order)

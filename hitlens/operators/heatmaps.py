@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hitlens.functions.times import millis_in_range, whole
 from hitlens.operators.base import effective_filters, report_rows, scoped, top
 from hitlens.operators.filters import filter_column, filters_condition
 from hitlens.operators.query import Query
@@ -91,7 +92,7 @@ def ingest_heatmap(batches: DataFrame) -> DataFrame:
     e = batches.select("*", F.posexplode("events").alias("_pos", "_e")).drop("events")
 
     def rnd(c):
-        return F.floor(F.col(c).cast("double") + 0.5).cast("int")
+        return whole(F.col(c).cast("double"))
 
     kind = F.when(F.col("_e.type") == "click", F.lit(CLICK)).when(F.col("_e.type") == "scroll", F.lit(SCROLL))
     return e.where(kind.isNotNull()).select(
@@ -102,5 +103,5 @@ def ingest_heatmap(batches: DataFrame) -> DataFrame:
         F.when(kind == CLICK, rnd("_e.page_x")).alias("page_x"), F.when(kind == CLICK, rnd("_e.page_y")).alias("page_y"),
         rnd("page_w").alias("page_w"), rnd("page_h").alias("page_h"),
         rnd("viewport_w").alias("viewport_w"), rnd("viewport_h").alias("viewport_h"),
-        F.when((kind == SCROLL) & F.col("_e.scroll_pct").isNotNull(), F.least(F.lit(100), F.greatest(F.lit(0), rnd("_e.scroll_pct")))).alias("scroll_pct"),
-        F.timestamp_millis(F.col("_e.timestamp").cast("long")).alias("created_at"))
+        F.when((kind == SCROLL) & F.col("_e.scroll_pct").isNotNull(), whole(F.least(F.lit(100.0), F.greatest(F.lit(0.0), F.col("_e.scroll_pct").cast("double"))))).alias("scroll_pct"),
+        F.timestamp_millis(millis_in_range(F.col("_e.timestamp"))).alias("created_at"))

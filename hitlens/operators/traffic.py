@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from hitlens.functions.channels import channel_of_row, referrer_group
 from hitlens.functions.text import blank, contains_ci, nonempty
 from hitlens.functions.timebucket import bucket, effective_unit, local_literal, local_time, truncate_local
-from hitlens.operators.base import (MEASURES, audience_rows, filter_flag, is_view, measures_from_visits,
-                                    overview_measures, report_rows, scoped, seconds_between, top)
+from hitlens.operators.base import (MEASURES, is_view, measures_from_visits, overview_measures, per_visit, report_rows, scoped,
+                                    seconds_between, top)
 from hitlens.operators.filters import filter_column
 from hitlens.operators.query import Query
 
@@ -188,22 +188,16 @@ def visitor_metrics(events: DataFrame, websites: DataFrame, q: Query, attr: str
 
 
 def _visit_pages(events: DataFrame, websites: DataFrame, q: Query) -> DataFrame:
-    """Per (visit_id, session_id): entry / exit page of the visit and its filtered view stats.
+    """Per (visit_id, session_id): entry and exit page of the visit and the stats of its filtered views.
 
-    The page is chosen among all scoped view rows of the visit id, before
-    dimension filters; only filtered rows count toward ``_c`` and ``_t``.
+    A visit begins and ends where it did, whatever a filter of any kind keeps of it: the pages
+    are chosen among all views of the website in the range, the filters apply afterwards.
     """
-    rows = audience_rows(scoped(events, websites, q), events, q).where(is_view()).withColumn("_pass", filter_flag(q))
     ordered = F.struct("created_at", "event_id", "url_path")
-    parts = rows.groupBy("visit_id", "session_id").agg(
-        F.min(ordered).alias("_first"), F.max(ordered).alias("_last"),
-        F.count_distinct(F.when(F.col("_pass"), F.col("event_id"))).alias("_c"),
-        seconds_between(F.min(F.when(F.col("_pass"), F.col("created_at"))),
-                        F.max(F.when(F.col("_pass"), F.col("created_at")))).alias("_t"))
-    w = Window.partitionBy("visit_id")
-    return (parts.withColumn("entry", F.min("_first").over(w).getField("url_path"))
-            .withColumn("exit", F.max("_last").over(w).getField("url_path"))
-            .where(F.col("_c") > 0))
+    pages = scoped(events, websites, q).where(is_view()).groupBy(F.col("visit_id").alias("_visit")).agg(
+        F.min(ordered)["url_path"].alias("entry"), F.max(ordered)["url_path"].alias("exit"))
+    visits = per_visit(report_rows(events, websites, q).where(is_view()))
+    return visits.join(pages, F.col("visit_id").eqNullSafe(F.col("_visit"))).drop("_visit")
 
 
 def entry_exit_pages(events: DataFrame, websites: DataFrame, q: Query, which: str = "entry", limit: int = 500,

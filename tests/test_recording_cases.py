@@ -94,3 +94,23 @@ def test_scroll_depth_buckets_the_maximum(spark):
     empty_events = spark.createDataFrame([], "website_id string, session_id string, visit_id string, event_id string, created_at timestamp")
     out = H.scroll_depth(samples, empty_events, websites_df(spark), q, "/").collect()
     assert [(r["depth"], r["visits"]) for r in out] == [(40, 1)]
+
+
+def test_impossible_recorded_values_stop_nothing(spark):
+    """Made-up events of a broken recorder: times and places beyond all bounds."""
+    evs = [{"type": 4, "timestamp": 1e30, "data": {"href": "https://a.test/p", "width": 1e12, "height": 600}},
+           {"type": 4, "timestamp": 10**17, "data": {"href": "https://a.test/p", "width": 800, "height": 600}}, SNAPSHOT,
+           {"type": 3, "timestamp": 2000, "data": {"source": 2, "type": 2, "x": 1e12, "y": 7}},
+           {"type": 5, "timestamp": 3000, "data": {"tag": "scroll-progress", "payload": {"scrollPct": 1e12, "pageH": -1e12}}}]
+    stats = P.recording_chunk_stats(chunks(spark, evs)).first()
+    assert stats["event_count"] == 5 and stats["ended_at"] == datetime(1970, 1, 1, 0, 0, 3)
+    restored = P.reassemble_fragments(P.replay_timeline(chunks(spark, evs)))
+    audit = P.audit_recordings(restored).first()
+    assert (audit["viewport_w"], audit["viewport_h"]) == (800, 600)
+    click, scroll = P.heatmap_from_recordings(restored).orderBy("event_type").collect()
+    assert (click["x"], click["y"], scroll["scroll_pct"], scroll["page_h"]) == (None, 7, 100, None)
+    batch = spark.createDataFrame([(SITE, "v1", "a", "/p", 1e12, 1.0, 1.0, 1.0, [("click", 1e12, 2.5, None, None, None, 10**18)])],
+                                  "website_id string, session_id string, visit_id string, url_path string, page_w double, page_h double, viewport_w double, "
+                                  "viewport_h double, events array<struct<type:string,x:double,y:double,page_x:double,page_y:double,scroll_pct:double,timestamp:long>>")
+    sample = H.ingest_heatmap(batch).first()
+    assert (sample["x"], sample["y"], sample["page_w"], sample["created_at"]) == (None, 3, None, None)

@@ -75,3 +75,15 @@ def test_dashboard_looks_a_cohort_up_outside_its_range(spark, tables):
     events = tables[0].union(events_df(spark, [event("v1", "c", "e9", 60, path="/y")]))
     stats = {r["name"]: r["value"] for r in realtime.overview_report(events, websites_df(spark), q).where("section = 'stats'").collect()}
     assert stats["visitors"] == 1 and stats["pageviews"] == 1
+
+
+def test_a_visit_begins_where_it_did_whatever_a_filter_keeps(spark):
+    """Only the second page has the property; the visit still began at the first."""
+    rows = [event("v1", "a", "e1", 0, path="/first"), event("v1", "a", "e2", 1, path="/second"), event("v1", "a", "e3", 2, path="/third")]
+    props = spark.createDataFrame([(SITE, "v1", "e2", "/second", None, "plan", 1, "pro", None, None, rows[1]["created_at"])], PROPERTY_SCHEMA)
+    q = query(event_filters=(PropertyFilter("plan", "string", "eq", "pro"),), event_properties=props)
+    events, sites = events_df(spark, rows), websites_df(spark)
+    assert [tuple(r) for r in traffic.entry_exit_pages(events, sites, q, "entry").collect()] == [("/first", 1)]
+    assert [tuple(r) for r in traffic.entry_exit_pages(events, sites, q, "exit").collect()] == [("/third", 1)]
+    measured = traffic.page_metrics_expanded(events, sites, q, "entry").first()
+    assert (measured["name"], measured["pageviews"], measured["bounces"]) == ("/first", 1, 1)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import timedelta
 
+from pyspark.sql import functions as F
+
 from compare import spark_rows
 from hitlens.operators import maintenance as M
 from hitlens.operators import traffic as TR
@@ -32,11 +34,14 @@ def test_rollup_top_lists_equal_raw_top_lists(spark, sf_dir):
     t = Tables(spark, sf_dir)
     q = _hour_aligned(spark, sf_dir)
     rollup = M.hourly_rollup(t.website_event)
-    got = M.rollup_visitor_metrics(rollup, q.website_id, q.start, q.end, "browser")
-    want = TR.visitor_metrics(t.website_event, t.website, q, "browser").select("x", "y")
-    assert spark_rows(got) == spark_rows(want)
-    paths = M.rollup_page_metrics(rollup, q.website_id, q.start, q.end, "url_paths")
-    assert spark_rows(paths) == spark_rows(TR.page_metrics(t.website_event, t.website, q, "path"))
+    rollup = rollup.where(F.col("website_id") == q.website_id).persist()
+    for attr in ("browser", "language", "country", "region", "userId"):
+        got = M.rollup_visitor_metrics(rollup, q.website_id, q.start, q.end, attr, limit=9, offset=1)
+        assert spark_rows(got) == spark_rows(TR.visitor_metrics(t.website_event, t.website, q, attr, limit=9, offset=1)), attr
+    for dim in ("path", "title", "query", "referrer", "hostname"):
+        got = M.rollup_page_metrics(rollup, q.website_id, q.start, q.end, dim, limit=9, offset=1)
+        assert spark_rows(got) == spark_rows(TR.page_metrics(t.website_event, t.website, q, dim, limit=9, offset=1)), dim
+    rollup.unpersist()
 
 
 def test_hit_lines_single_and_batched(spark):
