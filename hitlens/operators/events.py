@@ -69,13 +69,11 @@ EVENT_LOG_COLUMNS = ("event_id", "session_id", "created_at", "event_type", "even
                      "referrer_domain", "page_title", "country", "city", "device", "os", "browser", "hostname")
 
 
-def _with_has_data(rows: DataFrame, props: DataFrame, q: Query | None = None) -> DataFrame:
-    ids = props
-    if q is not None:
-        ids = props.where((F.col("website_id") == q.website_id) & (F.col("created_at") >= F.lit(q.start))
-                          & (F.col("created_at") <= F.lit(q.end)))
-    ids = ids.select("event_id").distinct().withColumn("has_data", F.lit(True))
-    return rows.join(ids, "event_id", "left").withColumn("has_data", F.coalesce("has_data", F.lit(False)))
+def _site_properties(props: DataFrame, q: Query) -> DataFrame:
+    """Property rows of the website and range; an open range has no bound."""
+    rows = props.where(F.col("website_id") == q.website_id)
+    rows = rows.where(F.col("created_at") >= F.lit(q.start)) if q.start else rows
+    return rows.where(F.col("created_at") <= F.lit(q.end)) if q.end else rows
 
 
 def event_log(events: DataFrame, websites: DataFrame, props: DataFrame, q: Query, search: str | None = None,
@@ -85,8 +83,11 @@ def event_log(events: DataFrame, websites: DataFrame, props: DataFrame, q: Query
     if search:
         rows = rows.where(((F.col("event_type") == EVENT) & contains_ci("event_name", search))
                           | ((F.col("event_type") == 1) & contains_ci("url_path", search)))
-    rows = _with_has_data(rows.select(*EVENT_LOG_COLUMNS), props, q)
-    return paginate(rows, [F.desc("created_at"), F.desc("event_id")], page, size).select(*EVENT_LOG_COLUMNS, "has_data")
+    shown = paginate(rows.select(*EVENT_LOG_COLUMNS), [F.desc("created_at"), F.desc("event_id")], page, size).select(*EVENT_LOG_COLUMNS)
+    # only the page's few events look for properties
+    described = (_site_properties(props, q).select("event_id").join(F.broadcast(shown.select("event_id")), "event_id", "left_semi")
+                 .distinct().withColumn("has_data", F.lit(True)))
+    return shown.join(F.broadcast(described), "event_id", "left").select(*EVENT_LOG_COLUMNS, F.coalesce("has_data", F.lit(False)).alias("has_data"))
 
 
 def event_properties_in_scope(events: DataFrame, websites: DataFrame, props: DataFrame, q: Query,
@@ -225,10 +226,9 @@ def event_property_pivot(events: DataFrame, websites: DataFrame, props: DataFram
     """One row per event of a name with a map of all its properties, newest first."""
     evs = (custom_rows(events, websites, q).where(F.col("event_name") == event_name)
            .select("event_id", "session_id", "created_at").distinct())
-    per_key = (props.where((F.col("website_id") == q.website_id) & (F.col("event_name") == event_name))
-               .join(evs.select("event_id"), "event_id", "left_semi")
+    named = props.where((F.col("website_id") == q.website_id) & (F.col("event_name") == event_name))
+    shown = paginate(evs.join(named.select("event_id"), "event_id", "left_semi"), [F.desc("created_at"), F.desc("event_id")], page, size)
+    per_key = (named.join(F.broadcast(shown.select("event_id")), "event_id", "left_semi")
                .groupBy("event_id", "data_key").agg(F.max(pivot_value()).alias("_v")))
     maps = per_key.groupBy("event_id").agg(F.map_from_entries(F.collect_list(F.struct("data_key", "_v"))).alias("properties"))
-    rows = evs.join(maps, "event_id")
-    return paginate(rows, [F.desc("created_at"), F.desc("event_id")], page, size).select(
-        "event_id", "session_id", "created_at", "properties")
+    return shown.join(F.broadcast(maps), "event_id").select("event_id", "session_id", "created_at", "properties")

@@ -19,6 +19,9 @@ from hitlens.functions.timebucket import bucket, effective_unit, local_time
 VALUE_COLUMNS = ("data_type", "string_value", "number_value", "date_value")
 STRING, NUMBER, BOOLEAN, DATE, ARRAY = 1, 2, 3, 4, 5
 
+#: An exact median is searched in so many parts of a range at a time, until at most so many values are left.
+RANGE_PARTS, FEW_VALUES = 1000, 10_000
+
 
 def latest_visitor_properties(visitor_props: DataFrame) -> DataFrame:
     """Current value per (website_id, session_id, data_key): latest write wins.
@@ -89,10 +92,37 @@ def date_value_series(rows: DataFrame, tz: str, count: Column | None = None) ->
     return rows.groupBy(value.alias("value")).agg((F.count(F.lit(1)) if count is None else count).alias("y"))
 
 
+def value_at_rank(values: DataFrame, rank: int, n: int, low: float, high: float) -> float:
+    """The value with ``rank`` values (``x``, from ``low`` to ``high``, ``n`` in all) before it in order.
+
+    Each pass counts the values in equal parts of the range and goes on in the part that holds
+    the rank, until few values are left. So no task ever holds all of them.
+    """
+    while low < high and n > FEW_VALUES:
+        part = F.least(F.floor((F.col("x") - low) / ((high - low) / RANGE_PARTS)), F.lit(RANGE_PARTS - 1))
+        parts = values.where(F.col("x").between(low, high)).groupBy(part.alias("part")).agg(
+            F.count("x").alias("n"), F.min("x").alias("low"), F.max("x").alias("high"))
+        for found in sorted(parts.collect()):
+            if rank < found.n:
+                n, low, high = found.n, found.low, found.high
+                break
+            rank -= found.n
+    return low if low == high else sorted(r.x for r in values.where(F.col("x").between(low, high)).collect())[rank]
+
+
+def exact_median(values: DataFrame) -> float | None:
+    """The median of the column ``x``, the mean of the two middle values for an even count; NULLs don't count."""
+    n, low, high = values.agg(F.count("x"), F.min("x"), F.max("x")).first()
+    if not n:
+        return None
+    below = value_at_rank(values, (n - 1) // 2, n, low, high)
+    return below if n % 2 else (below + value_at_rank(values, n // 2, n, low, high)) / 2
+
+
 def numeric_summary(rows: DataFrame, value: str = "number_value") -> DataFrame:
     """total, average, median (continuous), max, min and count; zeros when empty."""
     x = F.col(value).cast("double")
-    out = rows.agg(F.sum(x).alias("total"), F.avg(x).alias("average"), F.percentile(x, 0.5).alias("median"),
+    out = rows.agg(F.sum(x).alias("total"), F.avg(x).alias("average"), F.lit(exact_median(rows.select(x.alias("x")))).cast("double").alias("median"),
                    F.max(x).alias("max"), F.min(x).alias("min"), F.count(x).alias("count"))
     return out.select(*[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in ("total", "average", "median", "max", "min")],
                       F.col("count").cast("long").alias("count"))

@@ -9,15 +9,16 @@ hour), and joined back.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitlens.functions.ids import sha512_hex, uuid5
 from hitlens.operators.ingest import rfc1123
+from hitlens.session import ensure_checkpoint_dir
 
 TOKEN_SECONDS = 1800
 CHUNK_SECONDS = 3600
+SLICE_MICROS = 6 * 3600 * 1_000_000
 
 
 def hour_visits(events: DataFrame) -> DataFrame:
@@ -66,31 +67,47 @@ def sessionize(events: DataFrame, gap_seconds: int = 1800, keys=("website_id", "
                          F.timestamp_micros(start_ts).alias("visit_start"))
 
 
-def _token_fold(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Token visits of one inactivity session: a visit issued at t0 takes rows up to t0 + 1800 s."""
-    pdf = pdf.sort_values(["created_at", "event_id"])
-    starts, t0 = [], None
-    for t in pdf["created_at"]:
-        if t0 is None or (t - t0).total_seconds() > TOKEN_SECONDS:
-            t0 = t
-        starts.append(t0)
-    return pd.DataFrame({"event_id": pdf["event_id"].values, "session_id": pdf["session_id"].values,
-                         "visit_start": starts})
+def near_in_time(rows: DataFrame, before: int, after: int) -> DataFrame:
+    """Rows (``_who``, ``_t`` in microseconds) dealt to time slices of a visitor, neighbours included.
+
+    A slice (``_slice``) also holds the ``before`` and ``after`` microseconds around it, so a window
+    over it sees all that its own rows (``_own``) need, and a busy visitor spreads over many tasks.
+    """
+    slices = F.sequence(F.floor((F.col("_t") - after) / SLICE_MICROS), F.floor((F.col("_t") + before) / SLICE_MICROS))
+    return (rows.withColumn("_slice", F.explode(slices))
+            .withColumn("_own", F.floor(F.col("_t") / SLICE_MICROS) == F.col("_slice")))
 
 
 def token_visits(events: DataFrame) -> DataFrame:
     """Token mode: per visitor in time order, a visit issued at t0 is reused while t - t0 <= 1800 s.
 
-    A row more than 1800 s after its predecessor always opens a visit, so the
-    sequential fold runs per inactivity session (sessionize with the token
-    lifetime as gap), not per visitor.
+    A row that follows a gap of more than 1800 s always issues a visit. From any row, the next
+    visit after one issued there begins at the first row more than 1800 s later. These pointers
+    are followed in steps that double each round, so a visitor who is never idle takes a few
+    joins over many tasks instead of one long walk.
     """
-    sessions = sessionize(events, TOKEN_SECONDS)
-    rows = sessions.select("website_id", "session_id", "visit_seq", "event_id",
-                           F.col("visit_start").alias("_s")).join(
-        events.dropDuplicates(["event_id"]).select("event_id", "created_at"), "event_id")
-    return (rows.groupBy("website_id", "session_id", "visit_seq")
-            .applyInPandas(lambda pdf: _token_fold(pdf), "event_id string, session_id string, visit_start timestamp"))
+    ensure_checkpoint_dir(events.sparkSession)
+    token = TOKEN_SECONDS * 1_000_000
+    who = F.concat(F.coalesce("website_id", F.lit("")), F.lit("\n"), F.coalesce("session_id", F.lit("")))
+    rows = events.dropDuplicates(["event_id"]).select("event_id", "session_id", who.alias("_who"), F.unix_micros("created_at").alias("_t"))
+    by_time = Window.partitionBy("_who", "_slice").orderBy("_t")
+    # past the second token length there has been a gap, and the next row issues a visit anyway
+    times = near_in_time(rows.select("_who", "_t").distinct(), token, 2 * token)
+    times = (times.withColumn("_new", F.count("*").over(by_time.rangeBetween(-token, -1)) == 0)
+             .withColumn("_to", F.min("_t").over(by_time.rangeBetween(token + 1, 2 * token)))
+             .where("_own").select("_who", "_t", "_new", "_to")).checkpoint()
+    issued = times.where("_new").select("_who", "_t")
+    jumps = times.where(F.col("_to").isNotNull()).select("_who", "_t", "_to")
+    jumps = jumps.join(issued.select("_who", F.col("_t").alias("_to")), ["_who", "_to"], "left_anti").select("_who", "_t", "_to").checkpoint()
+    while not jumps.isEmpty():
+        issued = issued.union(issued.join(jumps, ["_who", "_t"]).select("_who", F.col("_to").alias("_t"))).distinct().checkpoint()
+        onward = jumps.select("_who", F.col("_t").alias("_to"), F.col("_to").alias("_next"))
+        jumps = jumps.join(onward, ["_who", "_to"]).select("_who", "_t", F.col("_next").alias("_to")).checkpoint()
+    marked = rows.withColumn("_start", F.lit(None).cast("long")).unionByName(
+        issued.select("_who", "_t", F.col("_t").alias("_start")), allowMissingColumns=True)
+    start = F.max("_start").over(by_time.rangeBetween(-token, 0))
+    return (near_in_time(marked, token, 0).withColumn("_visit", start).where(F.col("_own") & F.col("_start").isNull())
+            .select("event_id", "session_id", F.timestamp_micros("_visit").alias("visit_start")))
 
 
 def assign_visits(events: DataFrame, mode: str = "hour") -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from datetime import datetime, timedelta
 
 from pyspark.sql import Window
@@ -48,3 +49,20 @@ def test_sessionize_matches_direct_window(spark):
         w.rowsBetween(Window.unboundedPreceding, 0)))
     want = {r["event_id"]: (r["seq"], r["start"]) for r in d.collect()}
     assert got == want
+
+
+def test_token_visits_follow_the_walk_of_a_visitor_who_is_never_idle(spark):
+    """Two days without a gap, ties and jumps of exactly 1800 s, against one walk over all times."""
+    rng = random.Random(4)
+    rows, expected = [], {}
+    for who, steps in (("busy", [60, 600, 1200, 1799]), ("edge", [0, 900, 1800]), ("calm", [1801, 40, 7000])):
+        now, opened = datetime(2026, 9, 1, 5, 59, 59), None
+        for i in range(200):
+            if opened is None or (now - opened).total_seconds() > 1800:
+                opened = now
+            rows.append(event(who, eid=f"{who}{i}", created_at=now))
+            expected[f"{who}{i}"] = opened
+            now += timedelta(seconds=rng.choice(steps))
+    rng.shuffle(rows)
+    got = assign_visits(events_df(spark, rows + rows[:9]), "token").collect()
+    assert len(got) == len(rows) and {r["event_id"]: r["visit_start"] for r in got} == expected
