@@ -14,8 +14,8 @@ from hitlens.operators import traffic as TR
 from hitlens.operators.events import event_metrics
 from hitlens.plans.defaults import SCOPE_SQL, default_query
 from hitlens.session import scratch_path
-from hitlens.sources.sinks import (guard_csv_rows, overwrite_partitions, publish_events, rewrite_partitions,
-                                   with_month, write_csv_files, write_messages)
+from hitlens.sources.sinks import (current_partitions, guard_csv_rows, overwrite_partitions, publish_events, replace_partitions,
+                                   rewrite_partitions, with_month, write_csv_files, write_messages)
 from hitlens.sources.tables import Tables
 
 
@@ -90,6 +90,14 @@ def run_rollup_visitor_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.rollup_visitor_metrics(site_rollup(spark, data_dir, q.website_id), q.website_id, q.start, q.end)
 
 
+def run_visitors_by_day_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views and visitors (within about 2 %) per website and UTC day, from stored hourly sketches."""
+    path = scratch_path(spark, "visitor-sketches")
+    M.visitor_sketches(_t(spark, data_dir).website_event).write.parquet(path)
+    days = spark.read.parquet(path).withColumn("day", F.to_date("hour"))
+    return M.visitors_from_sketches(days, ["website_id", "day"])
+
+
 ROLLUP_REPORT_SQL = SCOPE_SQL + """
 , v AS (SELECT session_id, visit_id, count(*) AS c, epoch(max(created_at))::BIGINT - epoch(min(created_at))::BIGINT AS t
         FROM (SELECT DISTINCT ON (event_id) e.* FROM website_event e, prm WHERE e.website_id = prm.wid
@@ -105,8 +113,8 @@ def run_daily_site_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     stats = M.daily_site_stats(t.website_event, t.website, "UTC")
     path = scratch_path(spark, "daily_site_stats")
-    overwrite_partitions(stats, path, ["day"])
-    return spark.read.parquet(path).select("website_id", F.col("day").cast("date").alias("day"), "pageviews",
+    replace_partitions(stats, path, ["day"])
+    return current_partitions(spark, path, ["day"]).select("website_id", F.col("day").cast("date").alias("day"), "pageviews",
                                            "visitors", "visits", "bounces", "totaltime")
 
 

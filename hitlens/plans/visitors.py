@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitlens.operators import visitors as V
-from hitlens.operators.properties import latest_visitor_properties
 from hitlens.plans.defaults import SCOPE_SQL, default_query
+from hitlens.session import scratch_path
+from hitlens.sources.sinks import current_partitions
 from hitlens.sources.tables import Tables
+from hitlens.streaming.jobs import upsert_visitor_properties
 
 STRING_KEY = "plan"
 ARRAY_KEY = "tags"
@@ -149,7 +151,11 @@ WHERE website_id = prm.wid AND session_id = (SELECT session_id FROM dv)
 
 
 def run_latest_visitor_properties(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_visitor_properties(Tables(spark, data_dir).session_data)
+    """Upsert all property writes into a table of current values, and read it."""
+    table = scratch_path(spark, "visitor-properties")
+    upsert_visitor_properties(Tables(spark, data_dir).session_data, table)
+    return current_partitions(spark, table, ["bucket"]).select(
+        "website_id", "session_id", "data_key", "distinct_id", "data_type", "string_value", "number_value", "date_value", "created_at")
 
 
 LATEST_VISITOR_PROPERTIES_SQL = SCOPE_SQL + _LATEST_SQL + """

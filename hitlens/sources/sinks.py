@@ -9,6 +9,7 @@ re-run after a failure adds nothing.
 from __future__ import annotations
 
 import os
+import time
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,6 +97,22 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
      .partitionBy(*partition_by).parquet(path))
 
 
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Put new content in the partitions present in ``df``; :func:`current_partitions` reads it from then on.
+
+    The content is added as a newer version beside the older ones. Nothing is overwritten or
+    deleted, so the table may come from any earlier run, and its readers are not disturbed.
+    """
+    df.withColumn("version", F.lit(time.time_ns())).write.mode("append").partitionBy(*partition_by, "version").parquet(path)
+
+
+def current_partitions(spark: SparkSession, path: str, partition_by: Sequence[str]) -> DataFrame:
+    """The table with only the newest version of each partition."""
+    stored = spark.read.parquet(path)
+    newest = stored.groupBy(*partition_by).agg(F.max("version").alias("version"))
+    return stored.join(F.broadcast(newest), [*partition_by, "version"], "left_semi").drop("version")
+
+
 def rewrite_partitions(spark: SparkSession, path: str, staging: str, transform, affected=None,
                        partition_by: Sequence[str] = (MONTH,)) -> str:
     """Rewrite partitions of a stored table: ``transform`` applied to the ``affected`` rows.

@@ -14,13 +14,13 @@ from __future__ import annotations
 import os
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitlens.operators import ingest as I
 from hitlens.operators.maintenance import ROLLUP_KEYS, rollup_aggregates
 from hitlens.operators.properties import latest_visitor_properties
-from hitlens.sources.sinks import append_new, read_stored, with_month
+from hitlens.sources.sinks import append_new, current_partitions, read_stored, replace_partitions, with_month
 from hitlens.streaming import schemas
 from hitlens.streaming.visits import SIDE_SECONDS, visits_of
 
@@ -152,38 +152,26 @@ def stream_visits(spark: SparkSession, source: str, marks: str, out_dir: str, ch
 
 # -------------------------------------------------------- visitor properties
 
-BUCKETS = 64
-
-
-def _bucket() -> Column:
-    return F.pmod(F.xxhash64("website_id", "session_id", "data_key"), F.lit(BUCKETS)).cast("int")
+def upsert_visitor_properties(batch: DataFrame, table: str, buckets: int = 64) -> None:
+    """Merge property writes into a table of current values, one row per visitor and key.
 
+    The table is cut into ``buckets`` by visitor and key, and only the buckets that the batch
+    touches get a new version; take about as many as a batch has rows, or more. A repeated
+    batch merges to the same values. Always use the same number for one table.
+    """
+    bucket = F.pmod(F.xxhash64("website_id", "session_id", "data_key"), F.lit(buckets)).cast("int")
+    rows = batch.select(*schemas.VISITOR_PROPERTIES.fieldNames(), bucket.alias("bucket"))
+    if read_stored(batch.sparkSession, table) is not None:
+        stored = current_partitions(batch.sparkSession, table, ["bucket"])
+        rows = rows.unionByName(stored.join(rows.select("bucket").distinct(), "bucket", "left_semi"))
+    replace_partitions(latest_visitor_properties(rows).withColumn("bucket", bucket), table, ["bucket"])
 
-def upsert_visitor_properties(batch: DataFrame, table: str, staging: str, batch_id: int) -> None:
-    """Merge a batch of property writes into the current-value table, rewriting only touched buckets.
 
-    The merge (latest write per visitor and key) is computed into a staging
-    folder named by the batch id, then the touched bucket partitions are
-    replaced from it; a replayed batch recomputes the same merge.
-    """
-    spark = batch.sparkSession
-    rows = batch.withColumn("bucket", _bucket())
-    touched = rows.select("bucket").distinct()
-    combined = rows.select(*schemas.VISITOR_PROPERTIES.fieldNames(), "bucket")
-    if _exists(spark, table):
-        stored = spark.read.parquet(table).join(touched, "bucket", "left_semi")
-        combined = combined.unionByName(stored.select(*combined.columns))
-    merged = latest_visitor_properties(combined).withColumn("bucket", _bucket())
-    stage = f"{staging.rstrip('/')}/{batch_id:012d}"
-    merged.write.mode("overwrite").partitionBy("bucket").parquet(stage)
-    (spark.read.parquet(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(table))
-
-
-def stream_visitor_properties(spark: SparkSession, source: str, table: str, staging: str, checkpoint: str,
-                              available_now: bool = True, files_per_batch: int = 1):
+def stream_visitor_properties(spark: SparkSession, source: str, table: str, checkpoint: str, available_now: bool = True,
+                              files_per_batch: int = 1, buckets: int = 64):
+    """Keep the table of current visitor properties up to date (read it with ``current_partitions``)."""
     sp = read_stream(spark, source, schemas.VISITOR_PROPERTIES, files_per_batch)
-    writer = sp.writeStream.foreachBatch(lambda df, bid: upsert_visitor_properties(df, table, staging, bid))
+    writer = sp.writeStream.foreachBatch(lambda df, bid: upsert_visitor_properties(df, table, buckets))
     return _run(writer, checkpoint, available_now)
 
 

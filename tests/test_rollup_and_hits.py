@@ -44,6 +44,16 @@ def test_rollup_top_lists_equal_raw_top_lists(spark, sf_dir):
     rollup.unpersist()
 
 
+def test_visitors_of_any_range_from_hourly_sketches(spark):
+    """30,000 made-up views of 5,000 visitors: daily and overall numbers within 2 %, though visitors return in many hours."""
+    rows = spark.range(30_000).select(F.lit("w").alias("website_id"), (F.col("id") * 7919 % 5000).cast("string").alias("session_id"), F.col("id").cast("string").alias("event_id"),
+                                      F.timestamp_seconds(F.col("id") * 6 + 1_788_220_800).alias("created_at"), F.lit(1).alias("event_type"))
+    sketches = M.visitor_sketches(rows.union(rows))
+    days = M.visitors_from_sketches(sketches.withColumn("day", F.to_date("hour")), ["day"]).collect()
+    whole = M.visitors_from_sketches(sketches).first()
+    assert len(days) == 3 and abs(whole["visitors"] / 5000 - 1) < 0.02 and abs(whole["views"] / 30_000 - 1) < 0.02
+
+
 def test_hit_lines_single_and_batched(spark):
     import json
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rows import event, events_df
 from hitlens.operators.maintenance import purge_website
-from hitlens.sources.sinks import append_new, rewrite_partitions, with_month, write_events
+from hitlens.sources.sinks import append_new, current_partitions, replace_partitions, rewrite_partitions, with_month, write_events
 
 
 def test_write_events_twice_keeps_one_copy(spark):
@@ -44,3 +44,12 @@ def test_rewrite_of_a_foreign_table_writes_a_new_version(spark):
     assert current == f"{base}/v2"
     assert sorted(r["event_id"] for r in spark.read.parquet(f"{base}/events").collect()) == ["a", "b"]
     assert sorted(r["event_id"] for r in spark.read.parquet(current).collect()) == ["b"]
+
+
+def test_a_rerun_of_a_day_replaces_that_day_only(spark):
+    """The table comes from elsewhere; older content stays on disk, unread."""
+    path = tempfile.mkdtemp(prefix="run-") + "/days"
+    for rows in ([("1", "a", 5), ("1", "b", 6), ("2", "a", 7)], [("2", "b", 8)], [("3", "a", 9)]):
+        replace_partitions(spark.createDataFrame(rows, "day string, site string, n int"), path, ["day"])
+    now = current_partitions(spark, path, ["day"]).select(F.col("day").cast("string"), "site", "n")
+    assert sorted(map(tuple, now.collect())) == [("1", "a", 5), ("1", "b", 6), ("2", "b", 8), ("3", "a", 9)]
