@@ -17,6 +17,8 @@ from hitlens.llm.components import connected_components
 BANDS, ROWS = 30, 5
 #: In buckets of up to so many texts every pair is compared, which is at most 4 pairs a text.
 SMALL_BUCKET = 9
+#: Texts and shingles that one side of a compared block holds on average, however large a group is.
+BLOCK_TEXTS, BLOCK_SHINGLES = 256, 1 << 18
 
 
 def band_keys(shingles: np.ndarray, bands: int, rows: int, order: np.ndarray) -> np.ndarray:
@@ -91,7 +93,8 @@ def candidate_pairs(spark: SparkSession, signed: DataFrame) -> DataFrame:
 
     Every member of a bucket is paired with the bucket's hub, the member that shares most
     buckets with others and so lies in the middle of its group. In small buckets, where
-    texts with the same rare change meet, all members are paired.
+    texts with the same rare change meet, all members are paired. ``hub`` names the hub of
+    pairs from larger buckets, whose other pairs ``links_within_groups`` judges, else NULL.
     """
     entries = signed.select("id", F.explode("keys").alias("key"))
     shared = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
@@ -99,11 +102,83 @@ def candidate_pairs(spark: SparkSession, signed: DataFrame) -> DataFrame:
     central = members.groupBy("id").agg(F.sum("n").alias("reach"))
     hubs = (members.join(central, "id").groupBy("key")
             .agg(F.max(F.struct("reach", F.negative("id").alias("id")))["id"].alias("hub")))
-    star = members.join(hubs, "key").select(F.col("id").alias("x"), F.negative("hub").alias("y"))
+    star = members.join(hubs, "key").select(F.col("id").alias("x"), F.negative("hub").alias("y"),
+                                            F.when(F.col("n") > SMALL_BUCKET, F.negative("hub")).alias("hub"))
     small = members.where(F.col("n") <= SMALL_BUCKET)
     near = (small.select("key", F.col("id").alias("x")).join(small.select("key", F.col("id").alias("y")), "key")
-            .where("x < y").select("x", "y"))
-    return star.union(near).where("x <> y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+            .where("x < y").select("x", "y", F.lit(None).alias("hub")))
+    # of two texts the same one is the hub in every bucket that they share
+    return (star.union(near).where("x <> y").groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+            .agg(F.max("hub").alias("hub")))
+
+
+def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many values each set of ``left`` shares with each set of ``right``, as a matrix."""
+    shared = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    total = np.zeros((len(left), len(right)))
+
+    def places(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        values, rows = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        found = np.isin(values, shared)
+        at = np.searchsorted(shared, values[found])
+        order = np.argsort(at, kind="stable")
+        return at[order], rows[found][order]
+
+    sides = [(*places(sets), len(sets)) for sets in (left, right)]
+    for start in range(0, len(shared), 4096):
+        held = []
+        for at, rows, n in sides:
+            a, b = np.searchsorted(at, [start, start + 4096])
+            held.append(np.zeros((n, 4096), np.float32))
+            held[-1][rows[a:b], at[a:b] - start] = 1
+        total += held[0] @ held[1].T
+    return total
+
+
+def links_within_groups(spark: SparkSession, pairs: DataFrame, sets: DataFrame, sizes: DataFrame, found: DataFrame,
+                        percent: int) -> DataFrame:
+    """Links that a comparison with the hubs alone does not show, between components (``a``, ``b``).
+
+    Two texts may be near each other though neither is near the hub of their bucket. So
+    every text outside its hub's component is compared with all texts that have the same
+    hub. Both sides are dealt in blocks, and a block returns at most one link per text.
+    """
+    part = found.select(F.col("node").alias("id"), "component")
+    members = (pairs.where("hub IS NOT NULL").select("hub", F.when(F.col("a") == F.col("hub"), F.col("b")).otherwise(F.col("a")).alias("id"))
+               .join(part, "id", "left").join(sizes, "id").join(part.select(F.col("id").alias("hub"), F.col("component").alias("center")), "hub", "left")
+               .select("hub", "id", "n_shingles", F.coalesce("component", "id").alias("part"), F.coalesce("center", "hub").alias("center")))
+    members = stage(spark, members.withColumn("apart", F.col("part") != F.col("center")).drop("center"), "hub-groups")
+    blocks = lambda which: F.ceil(F.greatest(F.count_if(which) / BLOCK_TEXTS, F.sum(F.when(which, F.col("n_shingles"))) / BLOCK_SHINGLES)).cast("int")
+    groups = (members.groupBy("hub").agg(blocks(F.col("apart")).alias("rows"), blocks(F.lit(True)).alias("columns"), F.count("*").alias("n"))
+              .where("rows > 0 AND n > 1"))
+    dealt = members.join(groups, "hub")
+    block = lambda count: F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    asked = dealt.where("apart").select("hub", "id", "part", F.lit(True).alias("asked"), block("rows").alias("row"), every("columns").alias("column"))
+    others = dealt.select("hub", "id", "part", F.lit(False).alias("asked"), every("rows").alias("row"), block("columns").alias("column"))
+
+    def link(block: pa.Table) -> pa.Table:
+        asked = block["asked"].to_numpy()
+        parts, shingles = block["part"].to_numpy(), block["shingles"].to_numpy()
+        x, y = parts[asked], parts[~asked]
+        if len(x) and len(y):
+            left, right = shingles[asked], shingles[~asked]
+            common = overlaps(list(left), list(right))
+            union = np.array([*map(len, left)])[:, None] + np.array([*map(len, right)]) - common
+            linked = (common * 100 >= union * percent) & (x[:, None] != y)
+            far = np.iinfo(x.dtype).max
+            before = None
+            while before is None or (before != x).any():
+                before = x
+                y = np.minimum(y, np.where(linked, x[:, None], far).min(0))
+                x = np.minimum(x, np.where(linked, y, far).min(1))
+        low = np.concatenate([x, y])
+        own = np.concatenate([parts[asked], parts[~asked]])
+        return pa.table({"a": own[own != low], "b": low[own != low]})
+
+    kind = sets.schema["id"].dataType.simpleString()
+    return (asked.union(others).join(sets, "id").select("hub", "row", "column", "part", "asked", "shingles")
+            .groupBy("hub", "row", "column").applyInArrow(link, f"a {kind}, b {kind}"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -130,6 +205,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
     links = compared.where(F.col("common") * 100 >= (F.col("total") - F.col("common")) * percent).select("a", "b")
     links = links.union(filled.where("id <> first_id").select("id", "first_id"))
     found = connected_components(spark, links)
+    further = stage(spark, links_within_groups(spark, pairs, sets, texts.select("id", "n_shingles").distinct(), found, percent), "further-links")
+    if not further.isEmpty():
+        found = connected_components(spark, further.union(found))
     return (signed.select("id", "n_shingles").join(found, F.col("id") == F.col("node"), "left")
             .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id"),
                     (F.coalesce("component", "id") == F.col("id")).alias("kept")))

@@ -77,6 +77,28 @@ def test_near_duplicates_match_brute_force(spark):
         i: (len(sets[i]), root[i], root[i] == i) for i in range(len(texts))}
 
 
+def test_links_between_many_variants_of_one_text_match_brute_force(spark):
+    """Most variants lie near the limit, and some are linked with others but not with the text in their middle."""
+    rng = random.Random(8)
+    words = [f"w{rng.randrange(10**6)}" for _ in range(300)]
+    texts = []
+    for _ in range(700):
+        copy = list(words)
+        for _ in range(rng.randrange(4, 13)):
+            copy[rng.randrange(len(copy))] = rng.choice(WORDS)
+        texts.append(" ".join(copy))
+    sets = [{tuple(w[i:i + 3]) for i in range(len(w) - 2)} for w in map(str.split, texts)]
+    links = [(a, b) for a, b in itertools.combinations(range(len(texts)), 2) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    root, before = list(range(len(texts))), None
+    while root != before:
+        before = list(root)
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
+    assert 20 < len(set(root)) < 600
+    got = minhash_dedup.near_duplicates(spark, table(spark, texts), shingle_words=3, percent=85).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(root))
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (100, 101), (None, 3)]
     got = {r.node: r.component for r in connected_components(spark, spark.createDataFrame(links, "a long, b long")).collect()}
