@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from hitlens.llm.columns import let, stage
 
-NUMBER, NAME, UNIT, FIRST = "\x01", "\x02", "\x03", "\x04"
+NUMBER, NAME, UNIT = "\x01", "\x02", "\x03"
+TOKEN = r"(?<![\p{L}\p{N}])\p{N}(?:[\p{N}.,]*\p{N})?|(?:(?<=[\p{L}\p{N},;]) (?=\p{Lu}))?[\p{L}\p{N}]++"
 UNITS = ("mm cm m km in ft yd mi mg g kg t lb lbs oz ml cl l s sec min h hr hrs mph kmh kg/m w kw kwh v a hz khz mhz ghz kb mb gb tb "
          "percent meters metres kilometers kilometres miles feet inches grams kilograms pounds ounces liters litres gallons seconds minutes "
          "hours days weeks months years dollars cents euros degrees").split()
@@ -20,16 +21,24 @@ def template(text: Column, common: list[str]) -> Column:
 
     A number is a run of digits with inner points and commas, a unit a known unit after a
     number, a name a capitalised word; one that begins a sentence is none if it is among the
-    ``common`` words.
+    ``common`` words. The text is split once: a capitalised word inside a sentence keeps the
+    space before it, so each token's kind shows in its first character.
     """
-    marked = F.regexp_replace(text, r"(?<![\p{L}\p{N}])(\p{N}[\p{N}.,]*)", f"{NUMBER}$1")
-    marked = F.regexp_replace(marked, rf"({NUMBER}[\p{{N}}.,]+ ?)({'|'.join(sorted(UNITS, key=len, reverse=True))})(?![\p{{L}}\p{{N}}])", f"$1 {UNIT}$2")
-    marked = F.regexp_replace(marked, r"(?<=[\p{L}\p{N},;] )(\p{Lu}\p{L}*)", f"{NAME}$1")
-    marked = F.regexp_replace(marked, rf"(?<![\p{{L}}\p{{N}}{NAME}{UNIT}])(\p{{Lu}}\p{{L}}*)", f"{FIRST}$1")
-    tokens = F.regexp_extract_all(F.lower(marked), F.lit(rf"{NUMBER}[\p{{N}}.,]*\p{{N}}|[{NAME}{UNIT}{FIRST}]?[\p{{L}}\p{{N}}]+"), F.lit(0))
-    word = lambda t: F.substring(t, 2, 1_000_000)
-    return F.transform(tokens, lambda t: F.when(F.startswith(t, F.lit(FIRST)), F.when(word(t).isin(common), word(t)).otherwise(
-        F.concat(F.lit(NAME), word(t)))).otherwise(t))
+    def is_number(t: Column) -> Column:
+        return t.between("0", ":") | ((t > "\x7f") & t.rlike(r"^\p{N}"))
+
+    def judge(tokens: Column) -> Column:
+        def one(t: Column, i: Column) -> Column:
+            low = F.lower(t)
+            plain = (F.when(is_number(t), F.concat(F.lit(NUMBER), t))
+                     .when(t.isin(UNITS) & (i > 0) & is_number(F.get(tokens, i - 1)), F.concat(F.lit(UNIT), t)).otherwise(t))
+            return (F.when(F.startswith(t, F.lit(" ")), F.concat(F.lit(NAME), F.substring(low, 2, 1_000_000)))
+                    .when(t == low, plain)
+                    .when((F.left(t, F.lit(1)) == F.left(low, F.lit(1))) | low.isin(common), low)
+                    .otherwise(F.concat(F.lit(NAME), low)))
+        return F.transform(tokens, one)
+
+    return let(F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0)), judge)
 
 
 def common_words(docs: DataFrame, items: DataFrame) -> list[str]:
@@ -45,15 +54,16 @@ def common_words(docs: DataFrame, items: DataFrame) -> list[str]:
 def windows(text: Column, size: int, common: list[str]) -> Column:
     """Hash and slot values of every window of ``size`` template tokens, in order.
 
-    A slot counts for the hash by its kind only. ``slots`` is NULL in windows without any.
+    A slot counts for the hash by its kind only.
     """
     def over(tokens: Column) -> Column:
-        hashes = F.transform(tokens, lambda t: F.when(t < "\x04", F.xxhash64(F.left(t, F.lit(1)))).otherwise(F.xxhash64(t)))
-        marks = F.filter(F.transform(tokens, lambda t, i: F.when(t < "\x04", F.struct(i.alias("at"), t.alias("value")))), lambda m: m.isNotNull())
-        return let(F.struct(hashes.alias("h"), marks.alias("m")), lambda x: F.transform(
+        is_slot = lambda t: t < "\x04"
+        hashes = F.transform(tokens, lambda t: F.xxhash64(F.when(is_slot(t), F.left(t, F.lit(1))).otherwise(t)))
+        values = F.transform(tokens, lambda t: F.when(is_slot(t), t).otherwise(""))
+        return let(F.struct(hashes.alias("h"), values.alias("v")), lambda x: F.transform(
             F.slice(x["h"], 1, F.greatest(F.size(x["h"]) - size + 1, F.lit(0))), lambda h, i: F.struct(
                 F.xxhash64(h, *(F.get(x["h"], i + k) for k in range(1, size))).alias("hash"),
-                F.when(F.size(x["m"]) > 0, F.transform(F.filter(x["m"], lambda m: (m["at"] >= i) & (m["at"] < i + size)), lambda m: m["value"])).alias("slots"))))
+                F.array_remove(F.slice(x["v"], i + 1, size), "").alias("slots"))))
     return let(template(text, common), over)
 
 
