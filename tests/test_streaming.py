@@ -128,3 +128,23 @@ def test_stream_ingest_equals_batch(spark, sf_dir):
 
 def test_live_minute_counts_equal_batch(spark, sf_dir, duck):
     assert_same(P.run_live_minute_counts(spark, sf_dir), duck, P.LIVE_MINUTE_COUNTS_SQL)
+
+
+def test_small_files_share_a_batch(spark):
+    work = tempfile.mkdtemp(prefix="run-")
+    rows = events_df(spark, [event(eid=str(i), session=str(i % 3), minute=i) for i in range(6)])
+    _land(_split(spark, rows, f"{work}/parts", 6), f"{work}/landing")
+    query = J.stream_minute_counts(spark, f"{work}/landing", f"{work}/marks", f"{work}/minutes", f"{work}/ck", "1 hour")
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [6]
+    J.move_time_on(rows, f"{work}/marks", "1 hour")
+    J.stream_minute_counts(spark, f"{work}/landing", f"{work}/marks", f"{work}/minutes", f"{work}/ck", "1 hour")
+    assert spark.read.parquet(f"{work}/minutes").agg(F.count("*"), F.sum("views")).first()[:] == (6, 6)
+
+
+def test_no_event_is_lost_when_the_latest_file_comes_first(spark, monkeypatch):
+    monkeypatch.setattr(J, "BATCH_BYTES", 1)  # a batch for each file
+    work = tempfile.mkdtemp(prefix="run-")
+    for number, day in enumerate((60, 30, 0), 1):
+        events_df(spark, [event(eid=str(day), minute=day * 1440)]).coalesce(1).write.parquet(f"{work}/part-{number}")
+    _land([f"{work}/part-{number}" for number in (1, 2, 3)], f"{work}/website_event.parquet")
+    assert P.run_live_minute_counts(spark, work).count() == 3
