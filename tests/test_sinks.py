@@ -53,3 +53,24 @@ def test_a_rerun_of_a_day_replaces_that_day_only(spark):
         replace_partitions(spark.createDataFrame(rows, "day string, site string, n int"), path, ["day"])
     now = current_partitions(spark, path, ["day"]).select(F.col("day").cast("string"), "site", "n")
     assert sorted(map(tuple, now.collect())) == [("1", "a", 5), ("1", "b", 6), ("2", "b", 8), ("3", "a", 9)]
+
+
+def test_a_rewrite_leaves_rows_where_they_are(spark):
+    """A join by shuffle would bring all rows of a month to one task."""
+    from hitlens.session import scratch_path
+
+    path, plans = scratch_path(spark, "events"), []
+
+    def unchanged(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    append_new(with_month(events_df(spark, [event(eid="a"), event(eid="b", minute=60 * 24 * 40)])), path, ["event_id"])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rewrite_partitions(spark, path, scratch_path(spark, "staging"), unchanged)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
+    assert sorted(r["event_id"] for r in spark.read.parquet(path).collect()) == ["a", "b"]
