@@ -74,3 +74,11 @@ def test_a_rewrite_leaves_rows_where_they_are(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
     assert sorted(r["event_id"] for r in spark.read.parquet(path).collect()) == ["a", "b"]
+
+
+def test_a_new_version_of_a_partition_is_one_file(spark):
+    path = tempfile.mkdtemp(prefix="run-") + "/days"
+    replace_partitions(spark.range(80).selectExpr("id", "id % 2 as day").repartition(8), path, ["day"])
+    stored = spark.read.parquet(path)
+    assert stored.select(F.input_file_name()).distinct().count() == 2
+    assert stored.count() == 80
