@@ -262,6 +262,16 @@ def test_severity_learns_rare_terms_from_9000_labelled_documents(spark):
     assert len(terms) and list(terms) == list(toxicity.fit_severity(docs, labels, rows=1_000_000, steps=1).terms)
 
 
+def test_learning_severity_brings_only_typical_terms_to_the_driver(spark, monkeypatch):
+    # made-up insults stand for toxic language
+    docs = table(spark, [" ".join(f"w{i}x{k}" for k in range(50)) + (" zorgwit" if i % 4 == 0 else "") for i in range(2000)])
+    labels = docs.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic"))
+    fetched, fetch = [], type(docs).toArrow
+    monkeypatch.setattr(type(docs), "toArrow", lambda df: fetched.append(fetch(df)) or fetched[-1])
+    model = toxicity.fit_severity(docs, labels, steps=1)
+    assert len(model.terms) == 4 and sum(t.nbytes for t in fetched) < 100_000
+
+
 def test_languages_on_held_out_documents(spark):
     rng = random.Random(4)
     spell = {"aa": "lamina", "bb": "gothkr", "cc": "sepudy"}
