@@ -131,6 +131,24 @@ def test_long_repeated_passages_of_short_lines_go(spark):
         assert got == {0: texts[0], 1: own[2] + own[3], 2: ""}
 
 
+def test_texts_that_share_any_passage_share_a_chunk(spark):
+    rng = random.Random(8)
+    line = lambda n: " ".join(rng.choice(WORDS) + str(rng.randrange(900)) for _ in range(n)) + ". "
+    own = lambda: "".join(line(rng.randrange(1, 9)) for _ in range(12))
+    texts = []
+    for i in range(150):
+        sizes = []
+        while sum(sizes) < 15:
+            sizes.append(rng.choice([1, 2, 4, 7, 15]))
+        passage = "".join(map(line, sizes))
+        texts += [own() + passage + own(), own() + passage + own()]
+    cut = table(spark, texts + [own() for _ in range(50)]).select("doc_id", line_dedup.chunks(F.col("text"), 15).alias("c"))
+    got = {r.doc_id: set(r.c) for r in cut.collect()}
+    assert all(got[i] & got[i + 1] for i in range(0, 300, 2))
+    assert sum(bool(got[i] & got[i + 2]) for i in range(0, 298, 2)) < 5
+    assert sum(map(len, got.values())) < sum(t.count(". ") for t in texts)
+
+
 def test_short_lines_that_only_stand_apart_elsewhere_stay(spark):
     lines = [f"{a} {b}.\n" for a, b in zip(WORDS, reversed(WORDS))]
     texts = ["".join(lines), "".join(lines[::-1])]
