@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hitlens.functions.text import nonempty
+from hitlens.functions.text import nonempty, once
 
 SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(?=//)"
 AUTHORITY = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#\\]*)"
@@ -16,9 +16,13 @@ AUTHORITY = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#\\]*)"
 
 def decode(text: Column) -> Column:
     """Resolve percent escapes; text with any escape that is no valid UTF-8 stays as it is."""
-    plain = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-    damaged = plain.contains("�") & ~text.contains("�") & ~F.upper(text).contains("%EF%BF%BD")
-    return F.when(plain.isNull() | damaged, text).otherwise(plain)
+    def choose(both: Column) -> Column:
+        raw, plain = both["raw"], both["plain"]
+        damaged = plain.contains("�") & ~raw.contains("�") & ~F.upper(raw).contains("%EF%BF%BD")
+        return F.when(plain.isNull() | damaged, raw).otherwise(plain)
+
+    plain = lambda raw: F.struct(raw.alias("raw"), F.try_url_decode(F.replace(raw, F.lit("+"), F.lit("%2B"))).alias("plain"))
+    return once(once(text, plain), choose)
 
 
 #: Escapes of characters that part a URL (; / ? : @ & = + $ , #). Decoded, they would change what a path means.
@@ -27,13 +31,19 @@ PARTING = r"(?i)%(3B|2F|3F|3A|40|26|3D|2B|24|2C|23)"
 
 def decode_path(text: Column) -> Column:
     """As :func:`decode`, but escapes of characters that part a URL stay."""
-    kept = F.regexp_replace(text, PARTING, "%25$1")
-    plain = decode(kept)
-    return F.when(plain == kept, text).otherwise(plain)
+    def resolve(raw: Column) -> Column:
+        kept = F.regexp_replace(raw, PARTING, "%25$1")
+        return once(decode(kept), lambda plain: F.when(plain == kept, raw).otherwise(plain))
+
+    return once(text, resolve)
 
 
 def resolve_dots(path: Column) -> Column:
     """The path without its ``.`` and ``..`` steps."""
+    return once(path, _without_dots)
+
+
+def _without_dots(path: Column) -> Column:
     def step(done: Column, part: Column) -> Column:
         return (F.when(part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
                 .when(part == ".", done).otherwise(F.concat(done, F.array(part))))
