@@ -148,3 +148,16 @@ def test_no_event_is_lost_when_the_latest_file_comes_first(spark, monkeypatch):
         events_df(spark, [event(eid=str(day), minute=day * 1440)]).coalesce(1).write.parquet(f"{work}/part-{number}")
     _land([f"{work}/part-{number}" for number in (1, 2, 3)], f"{work}/website_event.parquet")
     assert P.run_live_minute_counts(spark, work).count() == 3
+
+
+def test_closed_groups_are_stored_without_another_deduplication(spark, tmp_path, monkeypatch):
+    closed = spark.createDataFrame([("a", T0), ("b", T0)], "website_id string, minute timestamp")
+
+    def fail(*_):
+        raise AssertionError("a closed group comes once; its rows need no shuffle")
+
+    monkeypatch.setattr(type(closed), "dropDuplicates", fail)
+    store = J._append_closed(["website_id", "minute"], str(tmp_path / "minutes"), "minute")
+    store(closed, 0)
+    store(closed, 0)  # a replayed batch adds nothing
+    assert spark.read.parquet(str(tmp_path / "minutes")).count() == 2
