@@ -83,6 +83,22 @@ def test_late_rows_are_set_aside_and_visits_close_on_time(spark):
     assert visits == {"a": 0, "c": 0, "e": 280, "d": 280, "far": 300}
 
 
+def test_visitors_share_entries_of_the_state(spark):
+    work = tempfile.mkdtemp(prefix="run-")
+    rows = events_df(spark, [event(eid=f"{v}-{m}", session=f"v{v}", minute=m) for v in range(9) for m in (0, 20 + v, 50)])
+    rows.coalesce(1).write.parquet(f"{work}/part-1")
+    _land([f"{work}/part-1"], f"{work}/landing")
+
+    def stream():
+        return J.stream_visits(spark, f"{work}/landing", f"{work}/marks", f"{work}/out", f"{work}/ck", 3600, groups=2)
+
+    assert stream().lastProgress["stateOperators"][0]["numRowsTotal"] <= 2
+    J.move_time_on(rows, f"{work}/marks", "1 hour")
+    stream()
+    got = spark.read.parquet(f"{work}/out/visits").select("event_id", "session_id", "visit_start")
+    assert spark_rows(got) == spark_rows(assign_visits(rows, "token"))
+
+
 def test_stream_rollup_equals_batch(spark, sf_dir, duck):
     assert_same(P.run_stream_rollup(spark, sf_dir), duck, P.STREAM_ROLLUP_SQL)
 
