@@ -221,13 +221,33 @@ def passing_holders(props: DataFrame, filters: Iterable[PropertyFilter], keys: l
     return agg.where(cond).select(*keys)
 
 
+#: Bits of the filter in the bitmaps that :func:`rows_of_holders` sends to all tasks: 8 MB at most, whatever the size of the tables.
+FILTER_BITS = 1 << 26
+
+
+def rows_of_holders(rows: DataFrame, holders: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows whose ``keys`` are among the holders'.
+
+    Each holder sets one bit, in bitmaps small enough for a broadcast. Most rows of others fail that
+    test where they are read, so the join need not shuffle them.
+    """
+    bit = F.pmod(F.xxhash64(*keys), F.lit(FILTER_BITS))
+    bitmap, at = F.bitmap_bucket_number(bit), F.bitmap_bit_position(bit)
+    maps = holders.groupBy(bitmap.alias("_map")).agg(F.bitmap_construct_agg(at).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    likely = rows.join(F.broadcast(maps), bitmap == F.col("_map")).where(F.getbit(byte, (at % 8).cast("int")) == 1)
+    # the bitmap is part of the join's key, or Spark would join before it tests the bits
+    return likely.join(holders.withColumn("_map", bitmap), [*keys, "_map"], "left_semi").select(*keys, *[c for c in rows.columns if c not in keys])
+
+
 def filter_by_event_property(events: DataFrame, props: DataFrame, filters: Iterable[PropertyFilter],
                              tz: str = "UTC") -> DataFrame:
     """Events whose own property rows satisfy every filter (the key must exist)."""
     filters = list(filters)
     if not filters:
         return events
-    return events.join(passing_holders(props, filters, ["website_id", "event_id"], tz), ["website_id", "event_id"], "left_semi")
+    keys = ["website_id", "event_id"]
+    return rows_of_holders(events, passing_holders(props, filters, keys, tz), keys)
 
 
 def filter_by_visitor_property(events: DataFrame, visitor_props: DataFrame, filters: Iterable[PropertyFilter],
@@ -239,4 +259,5 @@ def filter_by_visitor_property(events: DataFrame, visitor_props: DataFrame, filt
     if not filters:
         return events
     current = latest_visitor_properties(visitor_props)
-    return events.join(passing_holders(current, filters, ["website_id", "session_id"], tz), ["website_id", "session_id"], "left_semi")
+    keys = ["website_id", "session_id"]
+    return rows_of_holders(events, passing_holders(current, filters, keys, tz), keys)

@@ -84,3 +84,12 @@ def test_channel_prefers_classified_rows(spark):
             event(visit="2", minute=0, url_query="utm_medium=cpc&utm_source=bing")]
     out = {r["x"]: r["y"] for r in TR.channel_metrics(events_df(spark, rows), websites_df(spark), Q).collect()}
     assert out == {"organicSearch": 1, "paidAds": 1}
+
+
+def test_events_without_the_property_are_dropped_before_the_join(spark):
+    events = events_df(spark, [event(eid=str(i), minute=i) for i in (*range(300), 7)])
+    props = spark.createDataFrame([(SITE, "v1", str(i), "/", "buy", "plan", 1, "free", None, None, T0) for i in (7, 7, 12)], PROPERTY_SCHEMA)
+    out = filter_by_event_property(events, props, [PropertyFilter("plan", "string", "neq", "pro")])
+    assert sorted(r["event_id"] for r in out.collect()) == ["12", "7", "7"]
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join LeftSemi") < plan.index("Join Inner")  # the bits are tested below the join by key
